@@ -1,0 +1,12 @@
+"""DuckDB SQL that states what some queries return, from the base columns.
+
+Each statement runs over the landed tables registered as views under their
+table names (``flights``, ``feed_pages``, ``airlines``, ``aircraft_types``,
+``destinations``). The tests compare the Spark result with it.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
