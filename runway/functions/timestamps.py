@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 )
+# Texts with minutes but no seconds get ":00" so Spark's cast reads them with an offset too.
+MISSING_SECONDS_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
 MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 SCHEDULE_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
@@ -25,7 +27,8 @@ def parse_instant(text: Column) -> Column:
     Out-of-range fields make ``try_cast`` return NULL. Zone-less texts are read
     in the session zone, which the jobs pin to UTC.
     """
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp"))
+    complete = F.regexp_replace(text, MISSING_SECONDS_PATTERN, "$1:00$2")
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), complete.try_cast("timestamp"))
 
 
 def minute_text(instant: Column) -> Column:
