@@ -30,6 +30,9 @@ def delay_model_training(spark: SparkSession, lake: Lakehouse, rules: FeedRules
     lake.ensure_namespaces(spark)
     if curated is None:
         curated = spark.table(lake.table("curated", "flights_curated")).select(*CURATED_FLIGHT_COLUMNS)
+    # Fitting, evaluation and the three writes each run a job over the curated
+    # rows; keep them once (memory, spilling to disk; lineage recomputes a lost block).
+    curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = M.label_flights(curated)
     eligible = M.training_rows(labelled)
     train, test = (M.hash_split if split == "hash" else M.random_split)(eligible, rules)
@@ -47,4 +50,5 @@ def delay_model_training(spark: SparkSession, lake: Lakehouse, rules: FeedRules
 
     overwrite_table(spark, M.score(model, labelled), lake.table("insights", PREDICTIONS))
     overwrite_table(spark, punctuality_summary(curated), lake.table("insights", SUMMARY))
+    curated.unpersist()
     return spark.table(lake.table("insights", METRICS))
