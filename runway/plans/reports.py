@@ -36,7 +36,7 @@ from runway.plans import ingestion as ING
 from runway.plans import modelling as MOD
 from runway.plans import refine as REF
 from runway.schemas import CURATED_FLIGHT_COLUMNS, ENRICHED_FLIGHT_COLUMNS, FLIGHTS_SCHEMA
-from runway.session import read_table, run_location, use_utc
+from runway.session import read_table, run_location, spread, use_utc
 from runway.sources import pages as PG
 from runway.sources import tables as TB
 from runway.sources.tables import Lakehouse, overwrite_table
@@ -50,12 +50,12 @@ CARRY = (RAW_LAST_UPDATED, LAST_STOP)
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "flights").select(*RAW_COLUMNS)
+    return spread(read_table(spark, tables_dir, "flights").select(*RAW_COLUMNS))
 
 
 def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "feed_pages")
+    return spread(read_table(spark, tables_dir, "feed_pages"))
 
 
 def enriched_flights(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -52,3 +52,18 @@ def run_location(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the landed Parquet tables of a folder (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large file written as a single row group reads as one task, and every
+    per-row parse after it then runs on one core. Such inputs are
+    repartitioned round-robin to the default parallelism; inputs that already
+    split into enough partitions (the normal case for large tables) are left
+    as they are, so no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
