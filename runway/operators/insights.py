@@ -118,3 +118,33 @@ def distinct_flights_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("polls"),
         F.approx_count_distinct("id", rsd).alias("flights_approx"),
     )
+
+
+def terminal_punctuality(latest: DataFrame) -> DataFrame:
+    """Punctuality per terminal (NULL as a value) over each flight's newest poll."""
+    return _punctuality_by(latest, "terminal").select(
+        "terminal", "flights", "late_or_delayed", "cancelled", "share_late_or_delayed", "avg_delay_min"
+    )
+
+
+def delay_by_congestion(curated: DataFrame, bands: int = 10) -> DataFrame:
+    """Delay share of arrivals per congestion band.
+
+    Uses curated arrival polls (direction exactly A) that could train the
+    delay model (known delay, neither cancelled nor diverted). The band is the
+    congestion index floored to a multiple of 1/bands; the busiest hours
+    (index 1.0) join the top band.
+    """
+    status = F.col("flight_punctuality_status")
+    arrivals = curated.filter(
+        (F.col("flightDirection") == F.lit("A")) & F.col("delay_minutes").isNotNull()
+        & ~F.coalesce(status.isin("Cancelled", "Diverted"), F.lit(False))
+    )
+    band = F.least(F.floor(F.col("congestion_index") * bands), F.lit(bands - 1)) / F.lit(float(bands))
+    return arrivals.withColumn("congestion_band", band).groupBy("congestion_band").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(is_late_or_delayed(status)).alias("late_or_delayed"),
+        F.avg("delay_minutes").alias("avg_delay_min"),
+    ).withColumn("share_late_or_delayed", F.col("late_or_delayed") / F.col("polls")).select(
+        "congestion_band", "polls", "late_or_delayed", "share_late_or_delayed", "avg_delay_min"
+    )

@@ -63,19 +63,24 @@ def dedupe_history(raw: DataFrame) -> DataFrame:
 
 
 def latest_flight_state(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
-    """Newest poll of each flight id with its poll and version counts."""
+    """Newest poll of each flight id with its poll and version counts.
+
+    Copies collapse in a partial aggregation first; counts per id come from a
+    second aggregation and the newest version from the partial group limit,
+    so no step gathers all rows of one id into one task.
+    """
     versions = poll_copies(
         raw.withColumn("PublicFlightStates_abbrev", S.state_codes(S.raw_states(F.col("publicFlightState")), rules)),
         extra=("flightDirection", "PublicFlightStates_abbrev"),
     )
-    per_id = Window.partitionBy("id")
-    ranked = versions.withColumns({
-        "polls": F.sum("copies").over(per_id),
-        "versions": F.count("lastUpdatedAt").over(per_id),
-    })
-    return keep_newest(ranked, "lastUpdatedAt").select(
-        "id", "lastUpdatedAt", "flightDirection", "PublicFlightStates_abbrev",
-        F.col("polls").cast("bigint").alias("polls"), F.col("versions").cast("bigint").alias("versions"),
+    counts = versions.groupBy("id").agg(
+        F.sum("copies").cast("bigint").alias("polls"),
+        F.count("lastUpdatedAt").alias("versions"),
+    )
+    newest = keep_newest(versions, "lastUpdatedAt").select("id", "lastUpdatedAt", "flightDirection",
+                                                           "PublicFlightStates_abbrev")
+    return newest.join(counts, "id").select(
+        "id", "lastUpdatedAt", "flightDirection", "PublicFlightStates_abbrev", "polls", "versions"
     )
 
 
@@ -116,21 +121,22 @@ def estimate_accuracy(raw: DataFrame) -> DataFrame:
     Uses flights whose newest poll has an actual landing time A, and their
     distinct versions with an estimate E published at a readable instant U
     before A. hours_before = floor((A - U) in hours), error = |E - A| minutes.
+    The newest poll per id is found with the partial group limit and joined
+    back by id (a skewed id is split by adaptive execution, not sent whole to
+    one task).
     """
     versions = raw.select("id", "lastUpdatedAt", "actualLandingTime", "estimatedLandingTime").distinct()
-    versions = versions.withColumns({
-        "_actual": to_minute_text(F.col("actualLandingTime")),
-        "_estimated": to_minute_text(F.col("estimatedLandingTime")),
-        **version_order(F.col("lastUpdatedAt")),
-    })
-    newest = Window.partitionBy("id").orderBy(*[F.col(c).desc_nulls_last() for c in LATEST_ORDER_COLUMNS]) \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_final = versions.withColumn("_final", F.first("_actual").over(newest))
+    finals = keep_newest(versions, "lastUpdatedAt").select(
+        "id", to_minute_text(F.col("actualLandingTime")).alias("_final")
+    ).filter(F.col("_final").isNotNull())
+    candidates = versions.select(
+        "id",
+        to_minute_text(F.col("estimatedLandingTime")).alias("_estimated"),
+        parse_instant(F.col("lastUpdatedAt")).alias("_instant"),
+    ).filter(F.col("_estimated").isNotNull() & F.col("_instant").isNotNull())
+    used = candidates.join(finals, "id")
     final_instant = minute_text_to_instant(F.col("_final"))
-    used = with_final.filter(
-        F.col("_final").isNotNull() & F.col("_estimated").isNotNull() & F.col("_instant").isNotNull()
-        & (F.col("_instant") < final_instant)
-    )
+    used = used.filter(F.col("_instant") < final_instant)
     lead_micros = F.unix_micros(final_instant) - F.unix_micros(F.col("_instant"))
     error = F.abs(F.timestamp_diff("MINUTE", minute_text_to_instant(F.col("_estimated")), final_instant)).cast("int")
     scored = used.select(

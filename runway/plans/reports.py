@@ -322,6 +322,14 @@ def hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return INS.hourly_delay_profile(latest_curated(spark, tables_dir))
 
 
+def terminal_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return INS.terminal_punctuality(latest_curated(spark, tables_dir))
+
+
+def delay_by_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return INS.delay_by_congestion(curated_flights(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- model
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -365,6 +365,21 @@ RAW_INGESTION_SQL = (
     "FROM n GROUP BY endpoint"
 )
 
+TERMINAL_PUNCTUALITY_SQL = WITH_LATEST + (
+    "SELECT terminal, count(*) AS flights, count(*) FILTER (WHERE flight_punctuality_status IN ('Late', 'Delayed')) AS late_or_delayed, "
+    "count(*) FILTER (WHERE flight_punctuality_status = 'Cancelled') AS cancelled, "
+    "CAST(count(*) FILTER (WHERE flight_punctuality_status IN ('Late', 'Delayed')) AS DOUBLE) / count(*) AS share_late_or_delayed, "
+    "avg(delay_minutes) AS avg_delay_min FROM latest GROUP BY terminal"
+)
+
+DELAY_BY_CONGESTION_SQL = WITH_CURATED + (
+    "SELECT least(floor(congestion_index * 10), 9) / 10.0 AS congestion_band, count(*) AS polls, "
+    "count(*) FILTER (WHERE flight_punctuality_status IN ('Late', 'Delayed')) AS late_or_delayed, "
+    "CAST(count(*) FILTER (WHERE flight_punctuality_status IN ('Late', 'Delayed')) AS DOUBLE) / count(*) AS share_late_or_delayed, "
+    "avg(delay_minutes) AS avg_delay_min FROM curated WHERE flightDirection = 'A' AND delay_minutes IS NOT NULL "
+    "AND flight_punctuality_status NOT IN ('Cancelled', 'Diverted') GROUP BY 1"
+)
+
 # Query name -> SQL text.
 ORACLE_SQL: dict[str, str] = {
     "flights_enriched": FLIGHTS_ENRICHED_SQL,
@@ -418,4 +433,6 @@ ORACLE_SQL: dict[str, str] = {
     "estimate_accuracy": ESTIMATE_ACCURACY_SQL,
     "page_quarantine": PAGE_QUARANTINE_SQL,
     "raw_ingestion": RAW_INGESTION_SQL,
+    "terminal_punctuality": TERMINAL_PUNCTUALITY_SQL,
+    "delay_by_congestion": DELAY_BY_CONGESTION_SQL,
 }
