@@ -49,6 +49,16 @@ class Lakehouse:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
 
 
+def rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Group rows of one table partition into few files before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution merge small outputs and split
+    a hot partition value over several tasks, so a busy date neither becomes
+    one straggler task nor thousands of tiny files.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name.replace("`", ""))
 
@@ -66,7 +76,7 @@ def append_evolve(spark: SparkSession, df: DataFrame, name: str, partition_by: t
     is written.
     """
     if not table_exists(spark, name):
-        writer = df.write.format("parquet").mode("append")
+        writer = rebalanced(df, partition_by).write.format("parquet").mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
@@ -84,8 +94,8 @@ def append_evolve(spark: SparkSession, df: DataFrame, name: str, partition_by: t
     aligned = df.select(*[
         F.col(c) if c in df.columns else F.lit(None).cast(stored.get(c, T.StringType())).alias(c) for c in order
     ])
-    writer = aligned.write.format("parquet").mode("append")
     stored_parts = partition_columns(spark, name)
+    writer = rebalanced(aligned, stored_parts).write.format("parquet").mode("append")
     if stored_parts:
         writer = writer.partitionBy(*stored_parts)
     writer.saveAsTable(name)
@@ -123,7 +133,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str, partition_by:
     if reads_target:
         ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    writer = df.write.format("parquet").mode("overwrite")
+    writer = rebalanced(df, partition_by).write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -142,7 +152,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partitio
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*order).write.insertInto(name, overwrite=True)
+        rebalanced(df.select(*order), partition_by).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
