@@ -380,6 +380,83 @@ DELAY_BY_CONGESTION_SQL = WITH_CURATED + (
     "AND flight_punctuality_status NOT IN ('Cancelled', 'Diverted') GROUP BY 1"
 )
 
+ENVELOPE_KEY = (
+    "CASE endpoint WHEN 'flights' THEN 'flights' WHEN 'aircrafttypes' THEN 'aircraftTypes' "
+    "WHEN 'airlines' THEN 'airlines' WHEN 'destinations' THEN 'destinations' END"
+)
+
+
+def records(endpoint: str, key: str) -> str:
+    """CTE ``rec``: one row per record of usable pages of ``endpoint`` (page_uid, position, rec JSON)."""
+    usable = (
+        "http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' "
+        "AND json_type(body, '$.\"" + key + "\"') = 'ARRAY'"
+    )
+    return (
+        "rec AS (SELECT page_uid, CAST(unnest(range(CAST(json_array_length(body, '$.\"" + key + "\"') AS BIGINT))) AS INTEGER) AS position, "
+        "unnest(json_extract(body, '$.\"" + key + "\"[*]')) AS rec FROM feed_pages WHERE endpoint = '" + endpoint + "' AND " + usable + ")"
+    )
+
+
+def text_field(name: str) -> str:
+    return "CASE WHEN json_type(rec, '$.\"" + name + "\"') = 'VARCHAR' THEN json_extract_string(rec, '$.\"" + name + "\"') END AS " + name
+
+
+def int_field(name: str) -> str:
+    return ("CASE WHEN json_type(rec, '$.\"" + name + "\"') IN ('UBIGINT', 'BIGINT') THEN "
+            "TRY_CAST(json_extract(rec, '$.\"" + name + "\"') AS INTEGER) END AS " + name)
+
+
+INGEST_AIRLINES_SQL = (
+    "WITH " + records("airlines", "airlines") + " SELECT page_uid, position, " + text_field("iata") + ", "
+    + text_field("icao") + ", " + int_field("nvls") + ", " + text_field("publicName") + " FROM rec"
+)
+INGEST_AIRCRAFT_TYPES_SQL = (
+    "WITH " + records("aircrafttypes", "aircraftTypes") + " SELECT page_uid, position, " + text_field("iataMain") + ", "
+    + text_field("iataSub") + ", " + text_field("longDescription") + ", " + text_field("shortDescription") + " FROM rec"
+)
+
+APPEND_EVOLVE_SQL = (
+    "WITH " + records("flights", "flights") + " SELECT id, lastUpdatedAt, CAST(NULL AS VARCHAR) AS gate FROM flights "
+    "UNION ALL SELECT " + text_field("id") + ", " + text_field("lastUpdatedAt") + ", " + text_field("gate") + " FROM rec"
+)
+
+PROMOTE_DIMENSIONS_SQL = "SELECT iata, icao, nvls, publicName FROM airlines"
+
+RAW_TO_ENRICHED_SQL = (
+    "SELECT 'flights_enriched' AS \"table\", count(*) AS rows FROM flights "
+    "UNION ALL SELECT 'destinations_enriched', count(*) FROM destinations "
+    "UNION ALL SELECT 'aircraftType_enriched', count(*) FROM aircraft_types "
+    "UNION ALL SELECT 'airlines_enriched', count(*) FROM airlines"
+)
+ENRICHED_TO_CURATED_SQL = (
+    "SELECT 'flights_curated' AS \"table\", count(*) AS rows FROM flights "
+    "UNION ALL SELECT 'aircraftType_curated', count(*) FROM aircraft_types "
+    "UNION ALL SELECT 'airlines_curated', count(*) FROM airlines "
+    "UNION ALL SELECT 'destinations_curated', count(*) FROM destinations"
+)
+
+CATEGORY_INDEX_SQL = WITH_LABELLED + (
+    ", t AS (SELECT * FROM eligible WHERE split = 'train'), v AS ("
+    "SELECT 'airlineCode' AS \"column\", CAST(airlineCode AS VARCHAR) AS value, count(*) AS n FROM t WHERE airlineCode IS NOT NULL GROUP BY 1, 2 "
+    "UNION ALL SELECT 'flightDirection', flightDirection, count(*) FROM t WHERE flightDirection IS NOT NULL GROUP BY 1, 2 "
+    "UNION ALL SELECT 'terminal', CAST(terminal AS VARCHAR), count(*) FROM t WHERE terminal IS NOT NULL GROUP BY 1, 2 "
+    "UNION ALL SELECT 'serviceType', serviceType, count(*) FROM t WHERE serviceType IS NOT NULL GROUP BY 1, 2) "
+    "SELECT \"column\", value, CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY n DESC, value ASC) - 1 AS DOUBLE) AS idx FROM v"
+)
+
+_HISTORY_ORDER = instant("lastUpdatedAt") + " IS NOT NULL DESC, " + instant("lastUpdatedAt") + " DESC NULLS LAST, lastUpdatedAt DESC"
+LATEST_STATE_UPSERT_SQL = (
+    "WITH " + records("flights", "flights") + ", "
+    "h AS (SELECT id, lastUpdatedAt FROM (SELECT id, lastUpdatedAt, row_number() OVER (PARTITION BY id ORDER BY " + _HISTORY_ORDER + ") AS rn FROM flights) WHERE rn = 1), "
+    "b0 AS (SELECT " + text_field("id") + ", " + text_field("lastUpdatedAt") + " FROM rec), "
+    "b AS (SELECT id, lastUpdatedAt FROM (SELECT id, lastUpdatedAt, row_number() OVER (PARTITION BY id ORDER BY " + _HISTORY_ORDER + ") AS rn FROM b0 WHERE id IS NOT NULL) WHERE rn = 1), "
+    "j AS (SELECT coalesce(h.id, b.id) AS id, h.lastUpdatedAt AS hl, b.lastUpdatedAt AS bl, h.id IS NULL AS only_b, "
+    + instant("h.lastUpdatedAt") + " AS hi, " + instant("b.lastUpdatedAt") + " AS bi, b.id IS NOT NULL AS has_b FROM h FULL OUTER JOIN b ON h.id = b.id), "
+    "d AS (SELECT id, only_b OR (has_b AND ((bi IS NOT NULL AND hi IS NULL) OR (bi IS NOT NULL AND bi > hi))) AS take_b, hl, bl FROM j) "
+    "SELECT id, CASE WHEN take_b THEN bl ELSE hl END AS lastUpdatedAt, CASE WHEN take_b THEN 'pages' ELSE 'history' END AS source FROM d"
+)
+
 # Query name -> SQL text.
 ORACLE_SQL: dict[str, str] = {
     "flights_enriched": FLIGHTS_ENRICHED_SQL,
@@ -435,4 +512,12 @@ ORACLE_SQL: dict[str, str] = {
     "raw_ingestion": RAW_INGESTION_SQL,
     "terminal_punctuality": TERMINAL_PUNCTUALITY_SQL,
     "delay_by_congestion": DELAY_BY_CONGESTION_SQL,
+    "ingest_airlines": INGEST_AIRLINES_SQL,
+    "ingest_aircraft_types": INGEST_AIRCRAFT_TYPES_SQL,
+    "append_evolve": APPEND_EVOLVE_SQL,
+    "promote_dimensions": PROMOTE_DIMENSIONS_SQL,
+    "raw_to_enriched": RAW_TO_ENRICHED_SQL,
+    "enriched_to_curated": ENRICHED_TO_CURATED_SQL,
+    "category_index": CATEGORY_INDEX_SQL,
+    "latest_state_upsert": LATEST_STATE_UPSERT_SQL,
 }
