@@ -457,6 +457,40 @@ LATEST_STATE_UPSERT_SQL = (
     "SELECT id, CASE WHEN take_b THEN bl ELSE hl END AS lastUpdatedAt, CASE WHEN take_b THEN 'pages' ELSE 'history' END AS source FROM d"
 )
 
+RAW_FLIGHT_FIELDS = [
+    "lastUpdatedAt", "actualLandingTime", "aircraftType", "baggageClaim", "estimatedLandingTime", "expectedTimeOnBelt",
+    "flightDirection", "flightName", "flightNumber", "id", "isOperationalFlight", "mainFlight", "prefixIATA",
+    "prefixICAO", "airlineCode", "publicFlightState", "route", "scheduleDateTime", "scheduleDate", "scheduleTime",
+    "serviceType", "terminal", "schemaVersion",
+]
+
+
+def _unreadable_list(map_col: str, key: str) -> str:
+    member = map_col + "['" + key + "']"
+    return member + " IS NOT NULL AND " + list_of(member) + " IS NULL"
+
+
+UNPARSEABLE = {
+    **{c: instant(c) + " IS NULL" for c in
+       ("lastUpdatedAt", "actualLandingTime", "estimatedLandingTime", "expectedTimeOnBelt", "scheduleDateTime")},
+    "scheduleDate": "NOT regexp_full_match(scheduleDate, '\\d{4}-\\d{2}-\\d{2}') OR try_strptime(scheduleDate, '%Y-%m-%d') IS NULL",
+    "scheduleTime": "NOT regexp_full_match(scheduleTime, '" + SCHEDULE_TIME_PATTERN + "')",
+    "aircraftType": "json_extract_string(" + object_of("aircraftType") + ", '$.iataMain') IS NULL AND json_extract_string("
+                    + object_of("aircraftType") + ", '$.iataSub') IS NULL",
+    "baggageClaim": _unreadable_list("baggageClaim", "belts"),
+    "publicFlightState": _unreadable_list("publicFlightState", "flightStates"),
+    "route": _unreadable_list("route", "destinations"),
+}
+
+QUALITY_PROFILE_SQL = "WITH a AS (SELECT count(*) AS n, " + ", ".join(
+    "count(*) FILTER (WHERE " + c + " IS NULL) AS \"n_" + c + "\", "
+    + ("count(*) FILTER (WHERE " + c + " IS NOT NULL AND (" + UNPARSEABLE[c] + "))" if c in UNPARSEABLE else "CAST(0 AS BIGINT)")
+    + " AS \"u_" + c + "\"" for c in RAW_FLIGHT_FIELDS
+) + " FROM flights) " + " UNION ALL ".join(
+    "SELECT '" + c + "' AS \"column\", n AS rows, \"n_" + c + "\" AS nulls, \"u_" + c + "\" AS unparseable FROM a"
+    for c in RAW_FLIGHT_FIELDS
+)
+
 # Query name -> SQL text.
 ORACLE_SQL: dict[str, str] = {
     "flights_enriched": FLIGHTS_ENRICHED_SQL,
@@ -520,4 +554,5 @@ ORACLE_SQL: dict[str, str] = {
     "enriched_to_curated": ENRICHED_TO_CURATED_SQL,
     "category_index": CATEGORY_INDEX_SQL,
     "latest_state_upsert": LATEST_STATE_UPSERT_SQL,
+    "quality_profile": QUALITY_PROFILE_SQL,
 }
