@@ -67,11 +67,28 @@ DEPARTING = "(coalesce(flightDirection = 'D', false) OR " + " OR ".join(has("_s"
 ARRIVING = "(coalesce(flightDirection = 'A', false) OR " + has("_s", "ARR") + " OR " + has("_s", "LND") + ")"
 PATH = "coalesce(array_to_string(_st, ' -> '), '')"
 
-PARSED = (
-    "parsed AS (SELECT *, " + list_of("publicFlightState['flightStates']") + " AS _s, "
-    + list_of("route['destinations']") + " AS _st, " + object_of("aircraftType") + " AS _ac, "
-    + "lastUpdatedAt AS _raw_lua FROM flights)"
+SCALAR_FIELDS = (
+    "lastUpdatedAt, actualLandingTime, aircraftType, estimatedLandingTime, expectedTimeOnBelt, flightDirection, "
+    "flightName, flightNumber, id, isOperationalFlight, mainFlight, prefixIATA, prefixICAO, airlineCode, "
+    "scheduleDateTime, scheduleDate, scheduleTime, serviceType, terminal, schemaVersion"
 )
+# The map members the rules read, as text.
+TABLE_MEMBERS = (
+    "publicFlightState['flightStates'] AS _states_text, route['destinations'] AS _dest_text, route['eu'] AS _eu, "
+    "route['visa'] AS _visa, baggageClaim['belts'] AS _belts_text"
+)
+TABLE_SOURCE = "src AS (SELECT " + SCALAR_FIELDS + ", " + TABLE_MEMBERS + " FROM flights)"
+
+
+def parsed_from(source: str) -> str:
+    """CTEs ``src`` (given) and ``parsed``: lists and objects read out of the member texts."""
+    return (
+        source + ", parsed AS (SELECT *, " + list_of("_states_text") + " AS _s, " + list_of("_dest_text") + " AS _st, "
+        + object_of("aircraftType") + " AS _ac, lastUpdatedAt AS _raw_lua FROM src)"
+    )
+
+
+PARSED = parsed_from(TABLE_SOURCE)
 
 ENRICHED = (
     "enriched AS (SELECT id, " + minute("lastUpdatedAt") + " AS lastUpdatedAt, flightName, mainFlight, flightNumber, "
@@ -82,12 +99,12 @@ ENRICHED = (
     + _codes("_s", False) + " AS PublicFlightStates_abbrev, " + _codes("_s", True) + " AS PublicFlightStates_exp, "
     + minute("estimatedLandingTime") + " AS estimatedLandingTime, " + minute("actualLandingTime") + " AS actualLandingTime, "
     + minute("expectedTimeOnBelt") + " AS expectedTimeOnBelt, terminal, "
-    "'Belt ' || array_to_string(" + list_of("baggageClaim['belts']") + ", ', ') AS baggageClaim, "
+    "'Belt ' || array_to_string(" + list_of("_belts_text") + ", ', ') AS baggageClaim, "
     "prefixIATA, prefixICAO, airlineCode, serviceType, json_extract_string(_ac, '$.iataMain') AS iataMain, "
     "json_extract_string(_ac, '$.iataSub') AS iataSub, isOperationalFlight, schemaVersion, "
-    "CASE route['eu'] WHEN 'S' THEN 'In EU, Schengen area' WHEN 'E' THEN 'In EU, not in Schengen area' "
+    "CASE _eu WHEN 'S' THEN 'In EU, Schengen area' WHEN 'E' THEN 'In EU, not in Schengen area' "
     "WHEN 'N' THEN 'Non-Schengen area' WHEN 'O' THEN 'Outside EU' ELSE 'Unknown EU or Schengen status' END AS IsIn_EU, "
-    "route['visa'] = 'true' AS Visa_Required, _raw_lua, list_last(_st) AS _last_stop FROM parsed)"
+    "_visa = 'true' AS Visa_Required, _raw_lua, list_last(_st) AS _last_stop FROM parsed)"
 )
 
 ENRICHED_COLUMNS = (
@@ -120,7 +137,11 @@ CURATED_COLUMNS = ENRICHED_COLUMNS + (
     "flight_event_time, flight_punctuality_status"
 )
 
-WITH_CURATED = "WITH " + PARSED + ", " + ENRICHED + ", " + ROW_RULES + ", " + CURATED + " "
+def with_curated(parsed: str) -> str:
+    return "WITH " + parsed + ", " + ENRICHED + ", " + ROW_RULES + ", " + CURATED + " "
+
+
+WITH_CURATED = with_curated(PARSED)
 
 LATEST = (
     "latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
@@ -491,6 +512,46 @@ QUALITY_PROFILE_SQL = "WITH a AS (SELECT count(*) AS n, " + ", ".join(
     for c in RAW_FLIGHT_FIELDS
 )
 
+def _member_text(obj: str, key: str) -> str:
+    """Text of one member of a record's object field, as the string map holds it."""
+    path = "'$.\"" + obj + "\".\"" + key + "\"'"
+    return (
+        "CASE WHEN json_type(rec, '$.\"" + obj + "\"') = 'OBJECT' THEN CASE json_type(rec, " + path + ") "
+        "WHEN 'VARCHAR' THEN json_extract_string(rec, " + path + ") WHEN 'NULL' THEN NULL "
+        "ELSE CAST(json_extract(rec, " + path + ") AS VARCHAR) END END"
+    )
+
+
+def _bool_field(name: str) -> str:
+    return ("CASE WHEN json_type(rec, '$.\"" + name + "\"') = 'BOOLEAN' THEN "
+            "CAST(json_extract(rec, '$.\"" + name + "\"') AS BOOLEAN) END AS " + name)
+
+
+def _object_text_field(name: str) -> str:
+    return ("CASE WHEN json_type(rec, '$.\"" + name + "\"') = 'OBJECT' THEN "
+            "CAST(json_extract(rec, '$.\"" + name + "\"') AS VARCHAR) END AS " + name)
+
+
+_INT_FIELDS = ("flightNumber", "airlineCode", "terminal")
+RECORD_SCALARS = ", ".join(
+    int_field(c) if c in _INT_FIELDS else _bool_field(c) if c == "isOperationalFlight"
+    else _object_text_field(c) if c == "aircraftType" else text_field(c)
+    for c in [f.strip() for f in SCALAR_FIELDS.split(",")]
+)
+RECORD_MEMBERS = (
+    _member_text("publicFlightState", "flightStates") + " AS _states_text, " + _member_text("route", "destinations")
+    + " AS _dest_text, " + _member_text("route", "eu") + " AS _eu, " + _member_text("route", "visa") + " AS _visa, "
+    + _member_text("baggageClaim", "belts") + " AS _belts_text"
+)
+RECORD_SOURCE = records("flights", "flights") + ", src AS (SELECT " + RECORD_SCALARS + ", " + RECORD_MEMBERS + " FROM rec)"
+BOTH_SOURCES = (
+    records("flights", "flights") + ", src AS (SELECT " + SCALAR_FIELDS + ", " + TABLE_MEMBERS + " FROM flights "
+    "UNION ALL SELECT " + RECORD_SCALARS + ", " + RECORD_MEMBERS + " FROM rec)"
+)
+
+STREAMING_ENRICHMENT_SQL = "WITH " + parsed_from(RECORD_SOURCE) + ", " + ENRICHED + " SELECT " + ENRICHED_COLUMNS + " FROM enriched"
+INCREMENTAL_REFRESH_SQL = with_curated(parsed_from(BOTH_SOURCES)) + "SELECT " + CURATED_COLUMNS + " FROM curated"
+
 # Query name -> SQL text.
 ORACLE_SQL: dict[str, str] = {
     "flights_enriched": FLIGHTS_ENRICHED_SQL,
@@ -555,4 +616,6 @@ ORACLE_SQL: dict[str, str] = {
     "category_index": CATEGORY_INDEX_SQL,
     "latest_state_upsert": LATEST_STATE_UPSERT_SQL,
     "quality_profile": QUALITY_PROFILE_SQL,
+    "streaming_enrichment": STREAMING_ENRICHMENT_SQL,
+    "incremental_refresh": INCREMENTAL_REFRESH_SQL,
 }
