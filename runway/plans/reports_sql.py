@@ -437,6 +437,12 @@ INGEST_AIRCRAFT_TYPES_SQL = (
     + text_field("iataSub") + ", " + text_field("longDescription") + ", " + text_field("shortDescription") + " FROM rec"
 )
 
+INGEST_DESTINATIONS_SQL = (
+    "WITH " + records("destinations", "destinations") + " SELECT page_uid, position, " + text_field("country") + ", "
+    + text_field("iata") + ", CASE WHEN json_type(rec, '$.publicName') = 'OBJECT' THEN "
+    "CAST(json(json_extract(rec, '$.publicName')) AS VARCHAR) END AS publicName FROM rec"
+)
+
 APPEND_EVOLVE_SQL = (
     "WITH " + records("flights", "flights") + " SELECT id, lastUpdatedAt, CAST(NULL AS VARCHAR) AS gate FROM flights "
     "UNION ALL SELECT " + text_field("id") + ", " + text_field("lastUpdatedAt") + ", " + text_field("gate") + " FROM rec"
@@ -618,4 +624,5 @@ ORACLE_SQL: dict[str, str] = {
     "quality_profile": QUALITY_PROFILE_SQL,
     "streaming_enrichment": STREAMING_ENRICHMENT_SQL,
     "incremental_refresh": INCREMENTAL_REFRESH_SQL,
+    "ingest_destinations": INGEST_DESTINATIONS_SQL,
 }
