@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from runway.config import DEFAULT_RULES
 from runway.functions import destinations as D
-from runway.functions import punctuality as P
 from runway.functions import routes as R
 from runway.functions import states as S
 from runway.functions.text import object_text
@@ -35,7 +34,7 @@ from runway.plans import incremental as INC
 from runway.plans import ingestion as ING
 from runway.plans import modelling as MOD
 from runway.plans import refine as REF
-from runway.schemas import CURATED_FLIGHT_COLUMNS, ENRICHED_FLIGHT_COLUMNS, FLIGHTS_SCHEMA
+from runway.schemas import ENRICHED_FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from runway.session import read_table, run_location, spread, use_utc
 from runway.sources import pages as PG
 from runway.sources import tables as TB

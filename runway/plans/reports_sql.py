@@ -559,7 +559,7 @@ STREAMING_ENRICHMENT_SQL = "WITH " + parsed_from(RECORD_SOURCE) + ", " + ENRICHE
 INCREMENTAL_REFRESH_SQL = with_curated(parsed_from(BOTH_SOURCES)) + "SELECT " + CURATED_COLUMNS + " FROM curated"
 
 # Query name -> SQL text.
-ORACLE_SQL: dict[str, str] = {
+REPORT_SQL: dict[str, str] = {
     "flights_enriched": FLIGHTS_ENRICHED_SQL,
     "flights_curated": FLIGHTS_CURATED_SQL,
     "punctuality_summary": PUNCTUALITY_SUMMARY_SQL,

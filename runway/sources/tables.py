@@ -158,5 +158,5 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partitio
 
 
 def read_flights_table(spark: SparkSession, name: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read a partitioned flight table back in its contract column order."""
+    """Read a partitioned flight table back in its published column order."""
     return spark.table(name).select(*columns)

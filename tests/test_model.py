@@ -48,7 +48,7 @@ def test_roc_auc_matches_pair_count(spark, data_dir):
 
 
 def newton_logit(x, y, iters=50):
-    """Unregularised logistic regression by Newton's method (independent reference)."""
+    """Unregularised logistic regression by Newton's method, an independent check."""
     X = np.hstack([np.ones((len(x), 1)), x])
     w = np.zeros(X.shape[1])
     for _ in range(iters):

@@ -5,18 +5,18 @@ import os
 import pytest
 
 from runway.plans import reports
-from runway.plans.reports_sql import ORACLE_SQL
+from runway.plans.reports_sql import REPORT_SQL
 from tests.compare import diff, duck
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_report_matches_sql(spark, data_dir, sample, name):
     folder = f"{data_dir}/{sample}"
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} absent")
     result = getattr(reports, name)(spark, folder)
     rows = result.collect()
-    rel = duck(folder).sql(ORACLE_SQL[name])
+    rel = duck(folder).sql(REPORT_SQL[name])
     assert [c.lower() for c in result.columns] == [c.lower() for c in rel.columns]
     assert diff(rows, rel.fetchall()) == ""
