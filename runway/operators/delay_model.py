@@ -61,6 +61,19 @@ def random_split(eligible: DataFrame, rules: FeedRules = DEFAULT_RULES) -> tuple
     return train, test
 
 
+def with_random_split(eligible: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``split`` from one seeded uniform draw per row (train below the first weight).
+
+    A single pass over the rows: each row lands in exactly one part. Like
+    ``randomSplit``, the draw of a given row depends on partitioning.
+    """
+    draw = F.rand(rules.split_seed)
+    return eligible.withColumn(
+        "split", F.when(draw < F.lit(rules.split_weights[0] / sum(rules.split_weights)), F.lit("train"))
+        .otherwise(F.lit("test"))
+    )
+
+
 def category_index(train: DataFrame) -> DataFrame:
     """Frequency index of each categorical feature value in the training rows.
 

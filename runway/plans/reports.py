@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -352,9 +353,7 @@ def holdout_hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, test = M.random_split(_eligible(spark, tables_dir))
-    return _keyed(train.withColumn("split", F.lit("train"))).unionByName(
-        _keyed(test.withColumn("split", F.lit("test"))))
+    return _keyed(M.with_random_split(_eligible(spark, tables_dir)), "split")
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +369,8 @@ def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hash_model(spark: SparkSession, tables_dir: str, exact: bool = True):
-    eligible = _eligible(spark, tables_dir)
+    # Fitting makes several passes and scoring one more; keep the rows once.
+    eligible = _eligible(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = M.hash_split(eligible)
     return M.fit_delay_model(M.finite_features(train), exact=exact), test
 

@@ -77,3 +77,13 @@ def test_confusion_counts_sum_to_test_rows(spark, data_dir):
     c = reports.confusion_counts(spark, folder).first()
     _, test = M.hash_split(M.training_rows(M.label_flights(reports.curated_flights(spark, folder))))
     assert sum(c) == test.count()
+
+
+def test_random_split_keeps_every_row_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    split = reports.train_test_split(spark, folder)
+    eligible = M.training_rows(M.label_flights(reports.curated_flights(spark, folder)))
+    total = eligible.count()
+    assert split.count() == total
+    test_share = split.filter("split = 'test'").count() / total
+    assert abs(test_share - 0.2) <= (0.01 if total >= 10_000 else 0.03)
