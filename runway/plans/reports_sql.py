@@ -151,7 +151,7 @@ LATEST = (
 WITH_LATEST = WITH_CURATED + ", " + LATEST + " "
 
 LABELLED = (
-    "labelled AS (SELECT *, CASE WHEN flight_punctuality_status IN ('Late', 'Delayed') THEN 1.0 ELSE 0.0 END AS is_delayed FROM curated), "
+    "labelled AS (SELECT *, CAST(CASE WHEN flight_punctuality_status IN ('Late', 'Delayed') THEN 1 ELSE 0 END AS DOUBLE) AS is_delayed FROM curated), "
     "eligible AS (SELECT *, CASE WHEN ('0x' || substr(md5('42:' || id), 1, 8))::UBIGINT % 100 >= 80 THEN 'test' ELSE 'train' END AS split "
     "FROM labelled WHERE delay_minutes IS NOT NULL AND flight_punctuality_status NOT IN ('Cancelled', 'Diverted')), "
     "baseline AS (SELECT is_delayed, CASE WHEN flightDirection = 'A' THEN congestion_index ELSE 0.0 END AS score FROM eligible WHERE split = 'test'), "

@@ -9,6 +9,11 @@ from runway.plans.reports_sql import REPORT_SQL
 from tests.compare import diff, duck
 
 
+# DuckDB type names of the statements' columns and the Spark types they stand for.
+SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
+             "TIMESTAMP WITH TIME ZONE": "timestamp"}
+
+
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_report_matches_sql(spark, data_dir, sample, name):
@@ -19,4 +24,5 @@ def test_report_matches_sql(spark, data_dir, sample, name):
     rows = result.collect()
     rel = duck(folder).sql(REPORT_SQL[name])
     assert [c.lower() for c in result.columns] == [c.lower() for c in rel.columns]
+    assert [f.dataType.simpleString() for f in result.schema.fields] == [SQL_TYPES.get(str(t), str(t)) for t in rel.types]
     assert diff(rows, rel.fetchall()) == ""
