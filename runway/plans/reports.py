@@ -553,8 +553,8 @@ def latest_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = fresh_lake(spark, "latest-state")
     history = V.latest_flight_state(raw_flights(spark, tables_dir)).select(
         "id", "lastUpdatedAt", F.lit("history").alias("source"))
-    TB.overwrite_table(spark, history, lake.table("curated", INC.LATEST_STATE))
-    batch = PG.ingest_endpoint(feed_pages(spark, tables_dir), "flights").filter(F.col("id").isNotNull())
+    INC.write_latest_state(spark, lake, history)
+    batch = PG.ingest_endpoint(feed_pages(spark, tables_dir), "flights")
     return INC.latest_state_upsert(spark, lake, batch)
 
 
