@@ -90,13 +90,26 @@ def latest_polls(curated: DataFrame, raw_text_col: str = "raw_lastUpdatedAt") ->
 
 
 def state_transitions(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
-    """Count moves between state code texts from one readable version to the next."""
+    """Count moves between state code texts from one readable version to the next.
+
+    The previous version of each row is found in two bounded steps, so no
+    task receives all versions of one flight: a lag within (id, hour of the
+    version instant), then, for the first version of each hour, the last
+    codes of the flight's previous hour with versions (a lag over one row per
+    id and hour).
+    """
     versions = poll_copies(
         raw.withColumn("codes", S.state_codes(S.raw_states(F.col("publicFlightState")), rules)),
         extra=("codes",),
     ).withColumn("_instant", parse_instant(F.col("lastUpdatedAt"))).filter(F.col("_instant").isNotNull())
-    order = Window.partitionBy("id").orderBy("_instant", "lastUpdatedAt")
-    pairs = versions.withColumn("from_states", F.lag("codes").over(order))
+    versions = versions.withColumn("_hour", F.floor(F.unix_micros("_instant") / F.lit(3600 * 1_000_000)))
+    within = Window.partitionBy("id", "_hour").orderBy("_instant", "lastUpdatedAt")
+    pairs = versions.withColumn("_prev", F.lag("codes").over(within))
+    hours = versions.groupBy("id", "_hour").agg(
+        F.max_by("codes", F.struct("_instant", "lastUpdatedAt")).alias("_last")
+    ).withColumn("_prev_hour_last", F.lag("_last").over(Window.partitionBy("id").orderBy("_hour")))
+    pairs = pairs.join(hours.select("id", "_hour", "_prev_hour_last"), ["id", "_hour"])
+    pairs = pairs.withColumn("from_states", F.coalesce("_prev", "_prev_hour_last"))
     changed = pairs.filter(F.col("from_states").isNotNull() & (F.col("from_states") != F.col("codes")))
     return changed.groupBy("from_states", F.col("codes").alias("to_states")).agg(
         F.count(F.lit(1)).alias("transitions")

@@ -154,3 +154,19 @@ def test_enrichment_keeps_rows_and_order_independent(spark, data_dir):
     assert a.filter(F.col("no_flights_in_terminal") > F.col("no_flights_in_airport")).count() == 0
     maxima = a.groupBy("scheduleDate").agg(F.max("congestion_index").alias("m"))
     assert maxima.filter(F.col("m") != 1.0).count() == 0
+
+
+def test_state_transitions_across_hours(spark):
+    from runway.operators.versions import state_transitions
+    rows = [
+        {"id": "1", "lastUpdatedAt": "2024-01-02T10:59:00Z", "publicFlightState": {"flightStates": '["SCH"]'}},
+        {"id": "1", "lastUpdatedAt": "2024-01-02T11:01:00Z", "publicFlightState": {"flightStates": '["EXP"]'}},
+        {"id": "1", "lastUpdatedAt": "2024-01-02T11:01:00Z", "publicFlightState": {"flightStates": '["EXP"]'}},
+        {"id": "1", "lastUpdatedAt": "2024-01-02T14:00:00+01:00", "publicFlightState": {"flightStates": '["EXP"]'}},
+        {"id": "1", "lastUpdatedAt": "2024-01-02T16:30:00Z", "publicFlightState": {"flightStates": '["LND","ARR"]'}},
+        {"id": "1", "lastUpdatedAt": "TBA", "publicFlightState": {"flightStates": '["SCH"]'}},
+        {"id": "2", "lastUpdatedAt": "2024-01-02T10:00:00Z"},
+        {"id": "2", "lastUpdatedAt": "2024-01-05T10:00:00Z", "publicFlightState": {"flightStates": '["CNX"]'}},
+    ]
+    out = {(r["from_states"], r["to_states"]): r["transitions"] for r in state_transitions(raw_rows(spark, rows)).collect()}
+    assert out == {("SCH", "EXP"): 1, ("EXP", "ARR, LND"): 1, ("", "CNX"): 1}
