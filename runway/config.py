@@ -61,6 +61,13 @@ class FeedRules:
     eu_labels: tuple[tuple[str, str], ...] = EU_STATUS_LABELS
     eu_unknown: str = EU_STATUS_UNKNOWN
     country_fixes: tuple[tuple[str, str], ...] = COUNTRY_FIXES
+    # Orient routes by flightDirection alone instead of the state-based rule
+    # (which shows inbound flights in AIR, FIB or FIR, and every cancelled
+    # flight, as outbound).
+    trust_direction: bool = False
+    # Feed the category indexes to the classifier one-hot encoded instead of
+    # as plain numbers.
+    one_hot_categories: bool = False
     late_minutes: int = 40
     delayed_minutes: int = 1
     # Hash holdout: a flight id is a test id when the first 8 hex digits of

@@ -25,11 +25,14 @@ def directed_route(direction: Column, states: Column, path: Column, rules: FeedR
 
     First match wins: departing and not cancelled -> ``hub -> path``; arriving
     and not cancelled -> ``path -> hub``; otherwise ``hub -> path``. So every
-    cancelled poll reads outbound.
+    cancelled poll reads outbound. With ``rules.trust_direction`` only
+    direction ``A`` reads inbound.
     """
-    cancelled = is_cancelled(states, rules)
     outbound = F.concat(F.lit(f"{rules.hub} -> "), path)
     inbound = F.concat(path, F.lit(f" -> {rules.hub}"))
+    if rules.trust_direction:
+        return F.when(direction == F.lit("A"), inbound).otherwise(outbound)
+    cancelled = is_cancelled(states, rules)
     return (
         F.when(is_departing(direction, states, rules) & ~cancelled, outbound)
         .when(is_arriving(direction, states, rules) & ~cancelled, inbound)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,14 +88,19 @@ def category_index(train: DataFrame) -> DataFrame:
     return counts.select("column", "value", (F.row_number().over(order) - 1).cast("double").alias("idx"))
 
 
-def feature_stages() -> list:
-    """Indexers (one multi-column StringIndexer) and the assembler."""
+def feature_stages(rules: FeedRules = DEFAULT_RULES) -> list:
+    """Indexers (one multi-column StringIndexer), optionally one-hot encoders, and the assembler."""
     indexer = StringIndexer(
         inputCols=list(CATEGORICAL_FEATURES), outputCols=list(INDEX_COLUMNS),
         handleInvalid="keep", stringOrderType="frequencyDesc",
     )
-    assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features", handleInvalid="keep")
-    return [indexer, assembler]
+    if not rules.one_hot_categories:
+        assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features", handleInvalid="keep")
+        return [indexer, assembler]
+    encoded = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
+    encoder = OneHotEncoder(inputCols=list(INDEX_COLUMNS), outputCols=encoded, handleInvalid="keep", dropLast=True)
+    assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + encoded, outputCol="features", handleInvalid="keep")
+    return [indexer, encoder, assembler]
 
 
 def classifier(exact: bool = False) -> LogisticRegression:
@@ -109,9 +114,9 @@ def classifier(exact: bool = False) -> LogisticRegression:
     return lr
 
 
-def fit_delay_model(train: DataFrame, exact: bool = False) -> PipelineModel:
+def fit_delay_model(train: DataFrame, exact: bool = False, rules: FeedRules = DEFAULT_RULES) -> PipelineModel:
     """Fit indexers, assembler and classifier together on the training rows only."""
-    return Pipeline(stages=feature_stages() + [classifier(exact)]).fit(train)
+    return Pipeline(stages=feature_stages(rules) + [classifier(exact)]).fit(train)
 
 
 def assemble_features(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -130,10 +135,21 @@ def finite_features(df: DataFrame) -> DataFrame:
     return df.filter(cond)
 
 
-def coefficients(model: PipelineModel) -> list[tuple[str, float]]:
-    """Intercept then one coefficient per feature, on the original feature scale."""
+def feature_slot_names(model: PipelineModel, rows: DataFrame) -> list[str]:
+    """Names of the feature vector's slots, from the assembler's attribute metadata.
+
+    ``rows`` only lends its schema; no data is read.
+    """
+    meta = assemble_features(model, rows.limit(0)).schema["features"].metadata.get("ml_attr", {})
+    slots = [a for group in meta.get("attrs", {}).values() for a in group]
+    return [a["name"] for a in sorted(slots, key=lambda a: a["idx"])]
+
+
+def coefficients(model: PipelineModel, rows: DataFrame) -> list[tuple[str, float]]:
+    """Intercept then one coefficient per feature slot, on the original feature scale."""
     lr = model.stages[-1]
-    return [("intercept", float(lr.intercept))] + list(zip(FEATURE_NAMES, map(float, lr.coefficients.toArray())))
+    names = feature_slot_names(model, rows)
+    return [("intercept", float(lr.intercept))] + list(zip(names, map(float, lr.coefficients.toArray())))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def delay_model_training(spark: SparkSession, lake: Lakehouse, rules: FeedRules
     labelled = M.label_flights(curated)
     eligible = M.training_rows(labelled)
     train, test = (M.hash_split if split == "hash" else M.random_split)(eligible, rules)
-    model = M.fit_delay_model(train)
+    model = M.fit_delay_model(train, rules=rules)
 
     scored = M.score(model, test).select(M.LABEL, "prediction", M.MARGIN).persist(StorageLevel.MEMORY_AND_DISK)
     counts = M.accuracy_from_counts(M.confusion_counts(scored))

@@ -375,16 +375,20 @@ def _hash_model(spark: SparkSession, tables_dir: str, exact: bool = True):
     return M.fit_delay_model(M.finite_features(train), exact=exact), test
 
 
+def _coefficient_frame(spark: SparkSession, model, rows: DataFrame) -> DataFrame:
+    return spark.createDataFrame(M.coefficients(model, rows), "term string, coefficient double")
+
+
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = _hash_model(spark, tables_dir)
-    return spark.createDataFrame(M.coefficients(model), "term string, coefficient double")
+    model, test = _hash_model(spark, tables_dir)
+    return _coefficient_frame(spark, model, test)
 
 
 def fit_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the full pipeline on the hash training split with default settings;
     returns its intercept and coefficients."""
-    model, _ = _hash_model(spark, tables_dir, exact=False)
-    return spark.createDataFrame(M.coefficients(model), "term string, coefficient double")
+    model, test = _hash_model(spark, tables_dir, exact=False)
+    return _coefficient_frame(spark, model, test)
 
 
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ def test_coefficients_match_newton(spark, data_dir):
     x = np.array([r[0].toArray() for r in feats])
     y = np.array([r[1] for r in feats])
     ref = newton_logit(x, y)
-    got = np.array([c for _, c in M.coefficients(model)])
+    terms = M.coefficients(model, train)
+    assert [t for t, _ in terms] == ["intercept", *M.FEATURE_NAMES]
+    got = np.array([c for _, c in terms])
     assert np.allclose(got, ref, rtol=1e-3, atol=1e-6), (got, ref)
 
 
@@ -87,3 +89,17 @@ def test_random_split_keeps_every_row_once(spark, data_dir):
     assert split.count() == total
     test_share = split.filter("split = 'test'").count() / total
     assert abs(test_share - 0.2) <= (0.01 if total >= 10_000 else 0.03)
+
+
+def test_one_hot_option_names_every_level(spark, data_dir):
+    from runway.config import FeedRules
+    folder = f"{data_dir}/sf0.001"
+    train, test = M.hash_split(M.training_rows(M.label_flights(reports.curated_flights(spark, folder))))
+    rules = FeedRules(one_hot_categories=True)
+    model = M.fit_delay_model(M.finite_features(train), rules=rules)
+    terms = [t for t, _ in M.coefficients(model, train)]
+    assert terms[:5] == ["intercept", *M.NUMERIC_FEATURES]
+    assert any(t.startswith("flightDirection_vec_") for t in terms)
+    assert len(terms) == 1 + model.stages[-1].numFeatures
+    scored = M.score(model, test)
+    assert scored.count() == test.count()

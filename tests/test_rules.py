@@ -170,3 +170,11 @@ def test_state_transitions_across_hours(spark):
     ]
     out = {(r["from_states"], r["to_states"]): r["transitions"] for r in state_transitions(raw_rows(spark, rows)).collect()}
     assert out == {("SCH", "EXP"): 1, ("EXP", "ARR, LND"): 1, ("", "CNX"): 1}
+
+
+def test_trust_direction_option(spark):
+    from runway.config import FeedRules
+    rows = [flight(1, "A", '["AIR"]', '["LPA"]'), flight(2, "A", '["CNX"]', '["LPA"]'), flight(3, None, '["LND"]', '["LPA"]')]
+    out = {r["id"]: r["destination_route"] for r in
+           enrich_flights(raw_rows(spark, rows), FeedRules(trust_direction=True)).collect()}
+    assert out == {"1": "LPA -> AMS", "2": "LPA -> AMS", "3": "AMS -> LPA"}
