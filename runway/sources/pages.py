@@ -140,18 +140,6 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_stats(pages: DataFrame) -> DataFrame:
-    """Per endpoint: pages, pages with records, records."""
-    parsed = parsed_pages(pages)
-    n = F.coalesce(F.size(F.col("_records")), F.lit(0))
-    n = F.when(n < 0, F.lit(0)).otherwise(n)
-    return parsed.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(n > 0).alias("pages_with_records"),
-        F.sum(n).cast("bigint").alias("records"),
-    )
-
-
 def duplicate_pages(pages: DataFrame) -> DataFrame:
     """Groups of pages landed more than once with identical endpoint, page, status and body."""
     keyed = pages.withColumn("_body_hash", F.xxhash64("body"))

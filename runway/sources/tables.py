@@ -155,8 +155,3 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, partitio
         rebalanced(df.select(*order), partition_by).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def read_flights_table(spark: SparkSession, name: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read a partitioned flight table back in its published column order."""
-    return spark.table(name).select(*columns)
