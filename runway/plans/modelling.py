@@ -28,13 +28,23 @@ def delay_model_training(spark: SparkSession, lake: Lakehouse, rules: FeedRules
     """
     use_utc(spark)
     lake.ensure_namespaces(spark)
+    kept = []
     if curated is None:
+        # Reading the stored table again is cheap, so only the columns that
+        # fitting and evaluation reuse are kept (memory, spilling to disk).
         curated = spark.table(lake.table("curated", "flights_curated")).select(*CURATED_FLIGHT_COLUMNS)
-    # Fitting, evaluation and the three writes each run a job over the curated
-    # rows; keep them once (memory, spilling to disk; lineage recomputes a lost block).
-    curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = M.label_flights(curated)
-    eligible = M.training_rows(labelled)
+        labelled = M.label_flights(curated)
+        narrow = labelled.select(
+            "id", "delay_minutes", "flight_punctuality_status", M.LABEL, *M.NUMERIC_FEATURES, *M.CATEGORICAL_FEATURES
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(narrow)
+    else:
+        # A computed input would be rebuilt by every job below; keep it once.
+        curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(curated)
+        labelled = M.label_flights(curated)
+        narrow = labelled
+    eligible = M.training_rows(narrow)
     train, test = (M.hash_split if split == "hash" else M.random_split)(eligible, rules)
     model = M.fit_delay_model(train, rules=rules)
 
@@ -50,5 +60,6 @@ def delay_model_training(spark: SparkSession, lake: Lakehouse, rules: FeedRules
 
     overwrite_table(spark, M.score(model, labelled), lake.table("insights", PREDICTIONS))
     overwrite_table(spark, punctuality_summary(curated), lake.table("insights", SUMMARY))
-    curated.unpersist()
+    for df in kept:
+        df.unpersist()
     return spark.table(lake.table("insights", METRICS))
