@@ -15,6 +15,8 @@ Options:
   as ``<root>/<endpoint>/<page>.json``;
 - ``base_url`` for http, ``root`` for files;
 - ``timeout`` seconds and ``retries`` for http;
+- ``pages_per_partition``: pages one task fetches in turn (default 1); larger
+  values mean fewer concurrent requests against a rate-limited API;
 - ``id_env`` / ``key_env``: names of the environment variables holding the
   API credentials on the executors (credentials never travel as options).
 
@@ -37,10 +39,10 @@ PAGE_SCHEMA = "endpoint string, page int, fetched_at timestamp, http_status int,
 
 
 class PagePartition(InputPartition):
-    def __init__(self, endpoint: str, page: int):
-        super().__init__((endpoint, page))
+    def __init__(self, endpoint: str, pages: list[int]):
+        super().__init__((endpoint, tuple(pages)))
         self.endpoint = endpoint
-        self.page = page
+        self.pages = pages
 
 
 def parse_pages(spec: str) -> list[int]:
@@ -58,15 +60,17 @@ class FeedPageReader(DataSourceReader):
     def partitions(self):
         endpoints = [e.strip() for e in self.options.get("endpoints", ",".join(ALL_ENDPOINTS)).split(",") if e.strip()]
         pages = parse_pages(self.options.get("pages", "0"))
-        return [PagePartition(e, p) for e in endpoints for p in pages]
+        size = max(1, int(self.options.get("pages_per_partition", "1")))
+        return [PagePartition(e, pages[i:i + size]) for e in endpoints for i in range(0, len(pages), size)]
 
     def read(self, partition: PagePartition):
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if self.options.get("transport", "http") == "files":
-            status, body, error = _replay(self.options["root"], partition.endpoint, partition.page)
-        else:
-            status, body, error = _fetch(self.options, partition.endpoint, partition.page)
-        yield (partition.endpoint, partition.page, fetched_at, status, body, error)
+        for page in partition.pages:
+            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            if self.options.get("transport", "http") == "files":
+                status, body, error = _replay(self.options["root"], partition.endpoint, page)
+            else:
+                status, body, error = _fetch(self.options, partition.endpoint, page)
+            yield (partition.endpoint, page, fetched_at, status, body, error)
 
 
 def _replay(root: str, endpoint: str, page: int):

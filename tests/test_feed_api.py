@@ -20,7 +20,8 @@ def test_replayed_pages_bind_and_missing_pages_do_not_fail(spark, scratch_dir):
         json.dump({"airlines": [{"iata": "XA", "nvls": 7}]}, fh)
     feed_api.register(spark)
     fetched = (spark.read.format("flightfeed").option("transport", "files").option("root", root)
-               .option("endpoints", "flights,airlines").option("pages", "0-1").load())
+               .option("endpoints", "flights,airlines").option("pages", "0-1").option("pages_per_partition", "2").load())
+    assert fetched.rdd.getNumPartitions() == 2
     rows = sorted((r["endpoint"], r["page"], r["http_status"]) for r in fetched.collect())
     assert rows == [("airlines", 0, 200), ("airlines", 1, 404), ("flights", 0, 200), ("flights", 1, 404)]
     landing = os.path.join(scratch_dir, "landing")
