@@ -53,6 +53,8 @@ class FeedRules:
     """Parameters of the cleaning, curation and modelling rules."""
 
     hub: str = "AMS"
+    # Zone of every minute text and of zone-less timestamp texts.
+    zone: str = "UTC"
     state_vocabulary: tuple[tuple[str, str], ...] = STATE_VOCABULARY
     departing_states: tuple[str, ...] = DEPARTING_STATES
     arriving_states: tuple[str, ...] = ARRIVING_STATES

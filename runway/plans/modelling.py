@@ -10,7 +10,7 @@ from runway.config import DEFAULT_RULES, FeedRules
 from runway.operators import delay_model as M
 from runway.operators.insights import punctuality_summary
 from runway.schemas import CURATED_FLIGHT_COLUMNS
-from runway.session import use_utc
+from runway.session import pin_zone
 from runway.sources.tables import Lakehouse, overwrite_table
 
 PREDICTIONS = "flight_delay_predictions"
@@ -26,7 +26,7 @@ def delay_model_training(spark: SparkSession, lake: Lakehouse, rules: FeedRules
     ``split`` is ``random`` (seeded ``randomSplit``) or ``hash`` (by flight id,
     keeping one flight's polls together). Returns the one-row metrics table.
     """
-    use_utc(spark)
+    pin_zone(spark, rules.zone)
     lake.ensure_namespaces(spark)
     kept = []
     if curated is None:

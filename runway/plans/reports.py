@@ -36,7 +36,7 @@ from runway.plans import ingestion as ING
 from runway.plans import modelling as MOD
 from runway.plans import refine as REF
 from runway.schemas import ENRICHED_FLIGHT_COLUMNS, FLIGHTS_SCHEMA
-from runway.session import read_table, run_location, spread, use_utc
+from runway.session import read_table, run_location, spread, pin_zone
 from runway.sources import pages as PG
 from runway.sources import tables as TB
 from runway.sources.tables import Lakehouse, overwrite_table
@@ -49,12 +49,12 @@ CARRY = (RAW_LAST_UPDATED, LAST_STOP)
 # ---------------------------------------------------------------- inputs
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    pin_zone(spark)
     return spread(read_table(spark, tables_dir, "flights").select(*RAW_COLUMNS))
 
 
 def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    pin_zone(spark)
     return spread(read_table(spark, tables_dir, "feed_pages"))
 
 
@@ -497,14 +497,14 @@ def raw_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_to_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    pin_zone(spark)
     lake = fresh_lake(spark, "raw-to-enriched")
     ING.backfill_raw_tables(spark, tables_dir, lake)
     return REF.raw_to_enriched(spark, lake)
 
 
 def enriched_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    pin_zone(spark)
     lake = fresh_lake(spark, "enriched-to-curated")
     ING.backfill_raw_tables(spark, tables_dir, lake)
     REF.raw_to_enriched(spark, lake)
@@ -522,7 +522,7 @@ def promote_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append flight records of landed pages, bound with the extra ``gate`` field the
     feed started sending, to a raw flights table that predates it."""
-    use_utc(spark)
+    pin_zone(spark)
     lake = fresh_lake(spark, "append-evolve")
     ING.backfill_raw_tables(spark, tables_dir, lake, ("flights",))
     schema = T.StructType(FLIGHTS_SCHEMA.fields + [T.StructField("gate", T.StringType())])
@@ -534,7 +534,7 @@ def append_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _curated_lake(spark: SparkSession, tables_dir: str, name: str) -> Lakehouse:
     """A fresh lakehouse whose raw, enriched and curated flights hold the landed flights."""
-    use_utc(spark)
+    pin_zone(spark)
     lake = fresh_lake(spark, name)
     ING.backfill_raw_tables(spark, tables_dir, lake, ("flights",))
     raw = spark.table(lake.table("raw", "flights")).select(*RAW_COLUMNS)
@@ -553,7 +553,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge flight records of landed pages into the latest state built from the raw history."""
-    use_utc(spark)
+    pin_zone(spark)
     lake = fresh_lake(spark, "latest-state")
     history = V.latest_flight_state(raw_flights(spark, tables_dir)).select(
         "id", "lastUpdatedAt", F.lit("history").alias("source"))

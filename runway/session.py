@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 UTC = "UTC"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Render and read zone-less timestamps in UTC.
+def pin_zone(spark: SparkSession, zone: str = UTC) -> None:
+    """Render and read zone-less timestamps in ``zone`` (UTC unless a job's rules say otherwise).
 
-    Every minute text of the enriched and curated layers is UTC, so each job
-    pins the session zone before it builds a plan (Spark resolves the zone of
-    timestamp expressions when a DataFrame is analysed).
+    Every minute text of the enriched and curated layers is in this zone, so
+    each job pins the session zone before it builds a plan (Spark resolves the
+    zone of timestamp expressions when a DataFrame is analysed).
     """
-    if spark.conf.get("spark.sql.session.timeZone") != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+    if spark.conf.get("spark.sql.session.timeZone") != zone:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runway.config import DEFAULT_RULES, FeedRules
 from runway.operators.enrich import enrich_flights
 from runway.schemas import ENDPOINTS, FEED_PAGES_SCHEMA
-from runway.session import use_utc
+from runway.session import pin_zone
 from runway.sources import pages as PG
 
 
@@ -60,14 +60,15 @@ def _start(df: DataFrame, layout: StreamLayout, name: str, available_now: bool,
 
 
 def start_page_ingest(spark: SparkSession, pages_dir: str, layout: StreamLayout, available_now: bool = True,
-                      max_files_per_trigger: int | None = None, file_glob: str = "*.parquet") -> list[StreamingQuery]:
+                      max_files_per_trigger: int | None = None, file_glob: str = "*.parquet",
+                      rules: FeedRules = DEFAULT_RULES) -> list[StreamingQuery]:
     """One streaming query per endpoint appending bound raw rows, plus one for
     pages that give no records (the quarantine).
 
     Raw rows keep ``page_uid`` and ``position`` so every record is traceable
     to its page.
     """
-    use_utc(spark)
+    pin_zone(spark, rules.zone)
     queries = []
     for endpoint, (_, _, table) in ENDPOINTS.items():
         stream = page_stream(spark, pages_dir, max_files_per_trigger, file_glob)
@@ -81,7 +82,7 @@ def start_enrichment(spark: SparkSession, pages_dir: str, layout: StreamLayout,
                      available_now: bool = True, max_files_per_trigger: int | None = None,
                      file_glob: str = "*.parquet") -> StreamingQuery:
     """Enrich flight records as they stream in; appends 27-column enriched rows."""
-    use_utc(spark)
+    pin_zone(spark, rules.zone)
     stream = page_stream(spark, pages_dir, max_files_per_trigger, file_glob)
     enriched = enrich_flights(PG.ingest_endpoint(stream, "flights"), rules)
     return _start(enriched, layout, "enriched_flights", available_now)
