@@ -49,20 +49,24 @@ CARRY = (RAW_LAST_UPDATED, LAST_STOP)
 # ---------------------------------------------------------------- inputs
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw flight polls of a landed folder, in feed column order."""
     pin_zone(spark)
     return spread(read_table(spark, tables_dir, "flights").select(*RAW_COLUMNS))
 
 
 def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed API pages of a landed folder."""
     pin_zone(spark)
     return spread(read_table(spark, tables_dir, "feed_pages"))
 
 
 def enriched_flights(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched flights computed from the landed raw polls."""
     return enrich_flights(raw_flights(spark, tables_dir), DEFAULT_RULES, carry)
 
 
 def curated_flights(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Curated flights computed from the landed raw polls."""
     return curate_flights(enriched_flights(spark, tables_dir, carry), DEFAULT_RULES, carry)
 
 
@@ -72,6 +76,7 @@ def latest_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fresh_lake(spark: SparkSession, name: str) -> Lakehouse:
+    """A new lakehouse (databases tagged with a random suffix) for one run of a job."""
     tag = uuid.uuid4().hex[:10]
     lake = Lakehouse.fresh(run_location(spark, name), tag)
     lake.ensure_namespaces(spark)
@@ -85,6 +90,7 @@ def _keyed(df: DataFrame, *cols) -> DataFrame:
 # ---------------------------------------------------------------- raw flight rules
 
 def flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five feed timestamps of each poll as UTC minute texts, beside the raw version text."""
     raw = raw_flights(spark, tables_dir)
     return raw.select(
         "id", F.col("lastUpdatedAt").alias("raw_lastUpdatedAt"),
@@ -94,6 +100,7 @@ def flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aircraft_type_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main and sub aircraft type codes read out of each poll's aircraft object text."""
     parts = object_text(F.col("aircraftType"), ("iataMain", "iataSub"))
     return _keyed(raw_flights(spark, tables_dir), parts["iataMain"].alias("iataMain"), parts["iataSub"].alias("iataSub"))
 
@@ -103,52 +110,64 @@ def _states() -> F.Column:
 
 
 def state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known flight state codes of each poll, in listing order."""
     return _keyed(raw_flights(spark, tables_dir), S.state_codes(_states()).alias("PublicFlightStates_abbrev"))
 
 
 def state_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable labels of each poll's known flight states."""
     return _keyed(raw_flights(spark, tables_dir), S.state_labels(_states()).alias("PublicFlightStates_exp"))
 
 
 def baggage_belt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baggage belt text ("Belt 4, 5") of each poll."""
     return _keyed(raw_flights(spark, tables_dir), R.baggage_belt(F.col("baggageClaim")).alias("baggageClaim"))
 
 
 def eu_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EU / Schengen description of each poll's route."""
     return _keyed(raw_flights(spark, tables_dir), R.eu_status(F.col("route")).alias("IsIn_EU"))
 
 
 def visa_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each poll's route needs a visa."""
     return _keyed(raw_flights(spark, tables_dir), R.visa_required(F.col("route")).alias("Visa_Required"))
 
 
 def route_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered stops of each poll's route."""
     return _keyed(raw_flights(spark, tables_dir), R.route_stops(F.col("route")).alias("stops"))
 
 
 def route_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops of each poll joined into an arrow path."""
     return _keyed(raw_flights(spark, tables_dir), R.route_path(R.route_stops(F.col("route"))).alias("route_path"))
 
 
 def is_departing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each poll looks outbound (direction or a departing state)."""
     return _keyed(raw_flights(spark, tables_dir), S.is_departing(F.col("flightDirection"), _states()).alias("is_departing"))
 
 
 def is_arriving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each poll looks inbound (direction or an arrival state)."""
     return _keyed(raw_flights(spark, tables_dir), S.is_arriving(F.col("flightDirection"), _states()).alias("is_arriving"))
 
 
 def directed_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route of each poll with the hub placed at its start or end."""
     path = R.route_path(R.route_stops(F.col("route")))
     return _keyed(raw_flights(spark, tables_dir),
                   R.directed_route(F.col("flightDirection"), _states(), path).alias("destination_route"))
 
 
 def schedule_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled local time of each poll shortened to hours and minutes."""
     return _keyed(raw_flights(spark, tables_dir), schedule_time_rule(F.col("scheduleTime")).alias("scheduleTime"))
 
 
 def flights_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 27-column enriched flights table over all raw polls."""
     return enriched_flights(spark, tables_dir)
 
 
@@ -159,39 +178,48 @@ def _row_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each poll occupies the airport: landing times for arrivals, the schedule otherwise."""
     return _keyed(_row_rules(spark, tables_dir), "traffic_time")
 
 
 def traffic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC hour of each poll's traffic time."""
     return _keyed(_row_rules(spark, tables_dir), "traffic_hour")
 
 
 def flight_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best known event time of each poll, whatever its direction."""
     return _keyed(_row_rules(spark, tables_dir), "flight_event_time")
 
 
 def delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole minutes from schedule to event time of each poll."""
     return _keyed(_row_rules(spark, tables_dir), "delay_minutes")
 
 
 def punctuality_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality class of each poll."""
     return _keyed(_row_rules(spark, tables_dir), "flight_punctuality_status")
 
 
 def airport_hour_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls sharing each poll's schedule date and traffic hour."""
     return curated_flights(spark, tables_dir).select("id", "scheduleDate", "traffic_hour", "no_flights_in_airport")
 
 
 def terminal_hour_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls sharing each poll's schedule date, traffic hour and terminal."""
     return curated_flights(spark, tables_dir).select(
         "id", "scheduleDate", "traffic_hour", "terminal", "no_flights_in_terminal")
 
 
 def congestion_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each poll's airport hour relative to the busiest hour of its date."""
     return curated_flights(spark, tables_dir).select("id", "scheduleDate", "traffic_hour", "congestion_index")
 
 
 def flights_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 35-column curated flights table over all raw polls."""
     return curated_flights(spark, tables_dir)
 
 
@@ -202,6 +230,7 @@ def _raw_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def destination_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed Dutch and English names of each raw destination."""
     parts = D.name_parts(F.col("publicName"))
     return _raw_destinations(spark, tables_dir).select(
         "iata", "publicName", D.dutch_name(parts).alias("publicName_dutch"),
@@ -209,15 +238,18 @@ def destination_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed and repaired country name of each raw destination."""
     return _raw_destinations(spark, tables_dir).select(
         "country", D.country_normalize(F.col("country")).alias("country_clean"))
 
 
 def iata_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed, upper-cased airport code of each raw destination."""
     return _raw_destinations(spark, tables_dir).select("iata", D.iata_normalize(F.col("iata")).alias("iata_clean"))
 
 
 def destinations_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 4-column enriched destinations table."""
     return enrich_destinations(_raw_destinations(spark, tables_dir))
 
 
@@ -229,6 +261,7 @@ def _dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def flight_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline name, aircraft description and destination attributes of every curated poll."""
     curated = curated_flights(spark, tables_dir, (LAST_STOP,))
     joined = DIM.star_join(curated, *_dims(spark, tables_dir))
     return joined.select("id", "lastUpdatedAt", "airline_name", "aircraft_description",
@@ -236,10 +269,12 @@ def flight_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension keys whose repeated polls disagree, to review before joining."""
     return DIM.dimension_conflicts(*_dims(spark, tables_dir))
 
 
 def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated polls and flights whose airline, aircraft type or destination is unknown."""
     curated = curated_flights(spark, tables_dir, (LAST_STOP,))
     return DIM.unmatched_references(curated, *_dims(spark, tables_dir))
 
@@ -256,22 +291,27 @@ def poll_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_flight_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest poll of each flight with its poll and version counts."""
     return V.latest_flight_state(raw_flights(spark, tables_dir))
 
 
 def state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often flights move from one state code set to the next between versions."""
     return V.state_transitions(raw_flights(spark, tables_dir))
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions published more than a day after their schedule, which a refresh must absorb."""
     return V.late_corrections(raw_flights(spark, tables_dir))
 
 
 def estimate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing-estimate error by whole hours before the actual landing."""
     return V.estimate_accuracy(raw_flights(spark, tables_dir))
 
 
 def distinct_flights_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls and approximate distinct flights per schedule date."""
     return INS.distinct_flights_approx(raw_flights(spark, tables_dir))
 
 
@@ -293,40 +333,49 @@ def punctuality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality classes per weekday, to find the best and worst day to fly."""
     return INS.weekday_punctuality(curated_flights(spark, tables_dir))
 
 
 def hourly_congestion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion per schedule date, traffic hour and terminal, for dashboards."""
     return INS.hourly_congestion_profile(with_row_rules(enriched_flights(spark, tables_dir)))
 
 
 def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile delay per airline."""
     return INS.delay_quantiles_approx(_row_rules(spark, tables_dir))
 
 
 def daily_operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals, departures, cancellations and delays per schedule date (newest polls)."""
     return INS.daily_operations_summary(latest_curated(spark, tables_dir))
 
 
 def airline_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality per airline over newest polls, with the airline name."""
     names = DIM.airline_names(read_table(spark, tables_dir, "airlines"))
     return INS.airline_punctuality(latest_curated(spark, tables_dir), names)
 
 
 def destination_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality per origin or destination airport over newest polls, with its country."""
     attrs = DIM.destination_attributes(read_table(spark, tables_dir, "destinations"))
     return INS.destination_punctuality(latest_curated(spark, tables_dir), attrs)
 
 
 def hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of delayed arrivals per traffic hour over newest polls."""
     return INS.hourly_delay_profile(latest_curated(spark, tables_dir))
 
 
 def terminal_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality per terminal over newest polls."""
     return INS.terminal_punctuality(latest_curated(spark, tables_dir))
 
 
 def delay_by_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay share of arrivals per congestion band."""
     return INS.delay_by_congestion(curated_flights(spark, tables_dir))
 
 
@@ -341,27 +390,33 @@ def _eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay label (1.0 Late or Delayed, else 0.0) of every curated poll."""
     return _keyed(_labelled(spark, tables_dir), "flight_punctuality_status", M.LABEL)
 
 
 def training_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated polls that may train the delay model."""
     return _keyed(_eligible(spark, tables_dir), "delay_minutes", "flight_punctuality_status", M.LABEL)
 
 
 def holdout_hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train or test side of each eligible poll by a hash of its flight id."""
     return _keyed(M.with_hash_split(_eligible(spark, tables_dir)), "split")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train or test side of each eligible poll from one seeded draw."""
     return _keyed(M.with_random_split(_eligible(spark, tables_dir)), "split")
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency index of each categorical feature value in the training rows."""
     train, _ = M.hash_split(_eligible(spark, tables_dir))
     return M.category_index(train)
 
 
 def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight-feature vector of each eligible poll."""
     eligible = _eligible(spark, tables_dir)
     train, _ = M.hash_split(eligible)
     features = Pipeline(stages=M.feature_stages()).fit(train)
@@ -380,6 +435,7 @@ def _coefficient_frame(spark: SparkSession, model, rows: DataFrame) -> DataFrame
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and coefficients of the delay model fitted to a tight optimum."""
     model, test = _hash_model(spark, tables_dir)
     return _coefficient_frame(spark, model, test)
 
@@ -392,6 +448,7 @@ def fit_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin, delay probability and predicted class of each test poll."""
     model, test = _hash_model(spark, tables_dir)
     scored = M.score(model, test)
     return scored.select("id", "lastUpdatedAt", M.LABEL, *M.score_columns(scored))
@@ -412,10 +469,12 @@ def _baseline_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the congestion baseline on the hash test rows."""
     return M.confusion_counts(_baseline_test_rows(spark, tables_dir))
 
 
 def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the congestion baseline on the hash test rows."""
     return M.accuracy_from_counts(confusion_counts(spark, tables_dir)).select("model_accuracy")
 
 
@@ -424,10 +483,12 @@ def _auc_frame(spark: SparkSession, auc: float | None) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area of the congestion baseline score on the hash test rows."""
     return _auc_frame(spark, M.roc_auc(_baseline_test_rows(spark, tables_dir), "score", num_bins=0))
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC area of the baseline score from at most 1,000 score bins."""
     return _auc_frame(spark, M.roc_auc(_baseline_test_rows(spark, tables_dir), "score", num_bins=1000))
 
 
@@ -445,6 +506,7 @@ def metrics_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, evaluate and publish the delay model; returns the metrics row."""
     lake = fresh_lake(spark, "delay-model")
     return MOD.delay_model_training(spark, lake, curated=curated_flights(spark, tables_dir))
 
@@ -452,22 +514,27 @@ def delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landed pages
 
 def envelope_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every usable landed page as JSON text."""
     return PG.envelope_unwrap(feed_pages(spark, tables_dir))
 
 
 def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight records of landed pages bound to the raw flights schema."""
     return PG.ingest_endpoint(feed_pages(spark, tables_dir), "flights")
 
 
 def ingest_aircraft_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft type records of landed pages bound to their raw schema."""
     return PG.ingest_endpoint(feed_pages(spark, tables_dir), "aircrafttypes")
 
 
 def ingest_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline records of landed pages bound to their raw schema."""
     return PG.ingest_endpoint(feed_pages(spark, tables_dir), "airlines")
 
 
 def ingest_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination records of landed pages bound to their raw schema."""
     return PG.ingest_endpoint(feed_pages(spark, tables_dir), "destinations")
 
 
@@ -487,16 +554,19 @@ def record_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages landed more than once with identical content."""
     return PG.duplicate_pages(feed_pages(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- jobs
 
 def raw_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the records of landed pages to a fresh raw layer; returns per-endpoint counts."""
     return ING.raw_ingestion(spark, feed_pages(spark, tables_dir), fresh_lake(spark, "raw-ingestion"))
 
 
 def raw_to_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the enriched layer from the landed raw tables; returns table row counts."""
     pin_zone(spark)
     lake = fresh_lake(spark, "raw-to-enriched")
     ING.backfill_raw_tables(spark, tables_dir, lake)
@@ -504,6 +574,7 @@ def raw_to_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the enriched and then the curated layer; returns curated table row counts."""
     pin_zone(spark)
     lake = fresh_lake(spark, "enriched-to-curated")
     ING.backfill_raw_tables(spark, tables_dir, lake)
@@ -512,6 +583,7 @@ def enriched_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def promote_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the dimensions forward through the layers; returns the curated airlines."""
     lake = fresh_lake(spark, "promote-dimensions")
     ING.backfill_raw_tables(spark, tables_dir, lake, ("aircraft_types", "airlines", "destinations"))
     destinations = spark.table(lake.table("raw", "destinations"))
