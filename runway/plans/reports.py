@@ -70,9 +70,19 @@ def curated_flights(spark: SparkSession, tables_dir: str, carry: tuple[str, ...]
     return curate_flights(enriched_flights(spark, tables_dir, carry), DEFAULT_RULES, carry)
 
 
+def row_rule_flights(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched flights with the row-local curated columns (traffic time and hour,
+    delay, event time, punctuality) but without the congestion counts.
+
+    Reports that do not read congestion use this and skip the extra pass and
+    join that the congestion counts need; the values they read are the curated ones.
+    """
+    return with_row_rules(enriched_flights(spark, tables_dir, carry))
+
+
 def latest_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated row of each flight's newest raw version."""
-    return V.latest_polls(curated_flights(spark, tables_dir, CARRY))
+    """The curated values of each flight's newest raw version (congestion counts left out)."""
+    return V.latest_polls(row_rule_flights(spark, tables_dir, CARRY))
 
 
 def fresh_lake(spark: SparkSession, name: str) -> Lakehouse:
@@ -173,33 +183,29 @@ def flights_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- curated flight rules
 
-def _row_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_row_rules(enriched_flights(spark, tables_dir))
-
-
 def traffic_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time each poll occupies the airport: landing times for arrivals, the schedule otherwise."""
-    return _keyed(_row_rules(spark, tables_dir), "traffic_time")
+    return _keyed(row_rule_flights(spark, tables_dir), "traffic_time")
 
 
 def traffic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC hour of each poll's traffic time."""
-    return _keyed(_row_rules(spark, tables_dir), "traffic_hour")
+    return _keyed(row_rule_flights(spark, tables_dir), "traffic_hour")
 
 
 def flight_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best known event time of each poll, whatever its direction."""
-    return _keyed(_row_rules(spark, tables_dir), "flight_event_time")
+    return _keyed(row_rule_flights(spark, tables_dir), "flight_event_time")
 
 
 def delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole minutes from schedule to event time of each poll."""
-    return _keyed(_row_rules(spark, tables_dir), "delay_minutes")
+    return _keyed(row_rule_flights(spark, tables_dir), "delay_minutes")
 
 
 def punctuality_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Punctuality class of each poll."""
-    return _keyed(_row_rules(spark, tables_dir), "flight_punctuality_status")
+    return _keyed(row_rule_flights(spark, tables_dir), "flight_punctuality_status")
 
 
 def airport_hour_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,24 +333,24 @@ def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def punctuality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and mean delay per class; written to the insights layer."""
     lake = fresh_lake(spark, "punctuality-summary")
-    overwrite_table(spark, INS.punctuality_summary(curated_flights(spark, tables_dir)),
+    overwrite_table(spark, INS.punctuality_summary(row_rule_flights(spark, tables_dir)),
                     lake.table("insights", MOD.SUMMARY))
     return spark.table(lake.table("insights", MOD.SUMMARY))
 
 
 def weekday_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Punctuality classes per weekday, to find the best and worst day to fly."""
-    return INS.weekday_punctuality(curated_flights(spark, tables_dir))
+    return INS.weekday_punctuality(row_rule_flights(spark, tables_dir))
 
 
 def hourly_congestion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Congestion per schedule date, traffic hour and terminal, for dashboards."""
-    return INS.hourly_congestion_profile(with_row_rules(enriched_flights(spark, tables_dir)))
+    return INS.hourly_congestion_profile(row_rule_flights(spark, tables_dir))
 
 
 def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile delay per airline."""
-    return INS.delay_quantiles_approx(_row_rules(spark, tables_dir))
+    return INS.delay_quantiles_approx(row_rule_flights(spark, tables_dir))
 
 
 def daily_operations_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,33 +391,39 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.label_flights(curated_flights(spark, tables_dir))
 
 
+def _labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels and eligibility only need row-local columns."""
+    return M.label_flights(row_rule_flights(spark, tables_dir))
+
+
 def _eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.training_rows(_labelled(spark, tables_dir))
 
 
 def delay_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay label (1.0 Late or Delayed, else 0.0) of every curated poll."""
-    return _keyed(_labelled(spark, tables_dir), "flight_punctuality_status", M.LABEL)
+    return _keyed(_labelled_rows(spark, tables_dir), "flight_punctuality_status", M.LABEL)
 
 
 def training_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated polls that may train the delay model."""
-    return _keyed(_eligible(spark, tables_dir), "delay_minutes", "flight_punctuality_status", M.LABEL)
+    return _keyed(M.training_rows(_labelled_rows(spark, tables_dir)), "delay_minutes", "flight_punctuality_status",
+                  M.LABEL)
 
 
 def holdout_hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train or test side of each eligible poll by a hash of its flight id."""
-    return _keyed(M.with_hash_split(_eligible(spark, tables_dir)), "split")
+    return _keyed(M.with_hash_split(M.training_rows(_labelled_rows(spark, tables_dir))), "split")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train or test side of each eligible poll from one seeded draw."""
-    return _keyed(M.with_random_split(_eligible(spark, tables_dir)), "split")
+    return _keyed(M.with_random_split(M.training_rows(_labelled_rows(spark, tables_dir))), "split")
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency index of each categorical feature value in the training rows."""
-    train, _ = M.hash_split(_eligible(spark, tables_dir))
+    train, _ = M.hash_split(M.training_rows(_labelled_rows(spark, tables_dir)))
     return M.category_index(train)
 
 
