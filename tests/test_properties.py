@@ -85,3 +85,47 @@ def test_list_text_matches_json(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(list_text(F.col("t"))).collect()]
     assert got == [expected_list(t) for t in texts]
+
+
+def expected_binding(record, field, kind):
+    """The binding rule in plain Python: the JSON value when its type fits, else None."""
+    if field not in record:
+        return None
+    v = record[field]
+    if kind == "int":
+        return v if isinstance(v, int) and not isinstance(v, bool) and -2**31 <= v < 2**31 else None
+    if kind == "bool":
+        return v if isinstance(v, bool) else None
+    if kind == "object":
+        return v if isinstance(v, dict) else None
+    return v if isinstance(v, str) else None
+
+
+def json_values():
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-2**40, 2**40), st.floats(allow_nan=False, allow_infinity=False),
+                        st.text(max_size=5))
+    return st.one_of(scalars, st.lists(st.text(max_size=3), max_size=3),
+                     st.dictionaries(st.sampled_from(["iataMain", "iataSub"]), st.text(max_size=3), max_size=2))
+
+
+FIELDS = {"flightName": "string", "flightNumber": "int", "isOperationalFlight": "bool", "aircraftType": "object",
+          "terminal": "int", "id": "string"}
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.dictionaries(st.sampled_from(sorted(FIELDS)), json_values(), max_size=6), min_size=20, max_size=60))
+def test_binding_follows_json_types(spark, records):
+    import datetime as dt2
+    from runway.schemas import FEED_PAGES_SCHEMA
+    from runway.sources import pages as PG
+    body = json.dumps({"flights": records})
+    pages = spark.createDataFrame([(1, "flights", 0, dt2.datetime(2024, 1, 2), 200, body)], FEED_PAGES_SCHEMA)
+    rows = sorted(PG.ingest_endpoint(pages, "flights").collect(), key=lambda r: r["position"])
+    assert len(rows) == len(records)
+    for rec, row in zip(records, rows):
+        for field, kind in FIELDS.items():
+            want = expected_binding(rec, field, kind)
+            got = row[field]
+            if kind == "object":
+                got = json.loads(got) if got is not None else None
+            assert got == want, (field, rec.get(field), row[field])
