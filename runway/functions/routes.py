@@ -54,11 +54,15 @@ def visa_required(route: Column) -> Column:
     return map_value(route, "visa") == F.lit("true")
 
 
+def belt_list(baggage_claim: Column) -> Column:
+    """The belts under ``belts``; NULL when absent or unreadable."""
+    return list_text(map_value(baggage_claim, "belts"))
+
+
 def baggage_belt(baggage_claim: Column) -> Column:
     """``Belt `` + the belts joined with ``', '``.
 
     No map or no ``belts`` key -> NULL; an empty list -> ``'Belt '``; an
     unreadable list -> NULL.
     """
-    belts = list_text(map_value(baggage_claim, "belts"))
-    return F.concat(F.lit("Belt "), F.array_join(belts, ", "))
+    return F.concat(F.lit("Belt "), F.array_join(belt_list(baggage_claim), ", "))

@@ -20,6 +20,7 @@ from runway.schemas import ENRICHED_DESTINATION_COLUMNS, ENRICHED_FLIGHT_COLUMNS
 # Extra columns an enrichment can carry for later stages (not part of the table).
 RAW_LAST_UPDATED = "raw_lastUpdatedAt"
 LAST_STOP = "last_stop"
+BELTS = "belts"
 
 
 def flight_rule_columns(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
@@ -38,8 +39,8 @@ def flight_rule_columns(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> Dat
 def enrich_flights(raw: DataFrame, rules: FeedRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column enriched flights table; one row per raw row.
 
-    ``carry`` may name ``raw_lastUpdatedAt`` and ``last_stop``, appended after
-    the 27 columns for stages that need the raw version text or the last stop.
+    ``carry`` may name ``raw_lastUpdatedAt``, ``last_stop`` and ``belts`` (the
+    parsed belt list), appended after the 27 columns for stages that need them.
     """
     df = flight_rule_columns(raw, rules)
     states, direction = F.col("_states"), F.col("flightDirection")
@@ -58,6 +59,7 @@ def enrich_flights(raw: DataFrame, rules: FeedRules = DEFAULT_RULES, carry: tupl
     extra = {
         RAW_LAST_UPDATED: F.col("lastUpdatedAt"),
         LAST_STOP: F.try_element_at(F.col("_stops"), F.lit(-1)),
+        BELTS: R.belt_list(F.col("baggageClaim")),
     }
     out = [fields[c].alias(c) if c in fields else F.col(c) for c in ENRICHED_FLIGHT_COLUMNS]
     out += [extra[c].alias(c) for c in carry]

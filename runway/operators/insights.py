@@ -148,3 +148,17 @@ def delay_by_congestion(curated: DataFrame, bands: int = 10) -> DataFrame:
     ).withColumn("share_late_or_delayed", F.col("late_or_delayed") / F.col("polls")).select(
         "congestion_band", "polls", "late_or_delayed", "share_late_or_delayed", "avg_delay_min"
     )
+
+
+def belt_hourly_load(latest: DataFrame) -> DataFrame:
+    """Arriving flights per baggage belt, schedule date and traffic hour.
+
+    Uses each flight's newest poll (needs ``belts``); a flight listed on two
+    belts counts on both, and a belt listed twice counts once. Flights without
+    belts are left out.
+    """
+    arrivals = latest.filter(F.col("flightDirection") == F.lit("A"))
+    per_belt = arrivals.select(
+        "id", "scheduleDate", "traffic_hour", F.explode(F.array_distinct(F.col("belts"))).alias("belt")
+    ).filter(F.col("belt").isNotNull())
+    return per_belt.groupBy("scheduleDate", "traffic_hour", "belt").agg(F.count(F.lit(1)).alias("flights"))

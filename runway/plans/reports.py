@@ -29,7 +29,7 @@ from runway.operators import dimensions as DIM
 from runway.operators import insights as INS
 from runway.operators import versions as V
 from runway.operators.curate import curate_flights, with_row_rules
-from runway.operators.enrich import LAST_STOP, RAW_LAST_UPDATED, enrich_destinations, enrich_flights
+from runway.operators.enrich import BELTS, LAST_STOP, RAW_LAST_UPDATED, enrich_destinations, enrich_flights
 from runway.operators.quality import quality_profile as profile_columns
 from runway.plans import incremental as INC
 from runway.plans import ingestion as ING
@@ -43,7 +43,7 @@ from runway.sources.tables import Lakehouse, overwrite_table
 from runway.streaming import pages as STREAM
 
 RAW_COLUMNS = tuple(FLIGHTS_SCHEMA.fieldNames())
-CARRY = (RAW_LAST_UPDATED, LAST_STOP)
+CARRY = (RAW_LAST_UPDATED, LAST_STOP, BELTS)
 
 
 # ---------------------------------------------------------------- inputs
@@ -380,6 +380,11 @@ def terminal_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return INS.terminal_punctuality(latest_curated(spark, tables_dir))
 
 
+def belt_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving flights per baggage belt, schedule date and traffic hour (newest polls)."""
+    return INS.belt_hourly_load(latest_curated(spark, tables_dir))
+
+
 def delay_by_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay share of arrivals per congestion band."""
     return INS.delay_by_congestion(curated_flights(spark, tables_dir))

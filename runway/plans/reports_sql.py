@@ -104,7 +104,7 @@ ENRICHED = (
     "json_extract_string(_ac, '$.iataSub') AS iataSub, isOperationalFlight, schemaVersion, "
     "CASE _eu WHEN 'S' THEN 'In EU, Schengen area' WHEN 'E' THEN 'In EU, not in Schengen area' "
     "WHEN 'N' THEN 'Non-Schengen area' WHEN 'O' THEN 'Outside EU' ELSE 'Unknown EU or Schengen status' END AS IsIn_EU, "
-    "_visa = 'true' AS Visa_Required, _raw_lua, list_last(_st) AS _last_stop FROM parsed)"
+    "_visa = 'true' AS Visa_Required, _raw_lua, list_last(_st) AS _last_stop, " + list_of("_belts_text") + " AS _belts FROM parsed)"
 )
 
 ENRICHED_COLUMNS = (
@@ -558,6 +558,12 @@ BOTH_SOURCES = (
 STREAMING_ENRICHMENT_SQL = "WITH " + parsed_from(RECORD_SOURCE) + ", " + ENRICHED + " SELECT " + ENRICHED_COLUMNS + " FROM enriched"
 INCREMENTAL_REFRESH_SQL = with_curated(parsed_from(BOTH_SOURCES)) + "SELECT " + CURATED_COLUMNS + " FROM curated"
 
+BELT_HOURLY_LOAD_SQL = WITH_LATEST + (
+    "SELECT scheduleDate, traffic_hour, belt, count(*) AS flights FROM (SELECT scheduleDate, traffic_hour, "
+    "unnest(list_distinct(_belts)) AS belt FROM latest WHERE flightDirection = 'A') WHERE belt IS NOT NULL "
+    "GROUP BY scheduleDate, traffic_hour, belt"
+)
+
 # Query name -> SQL text.
 REPORT_SQL: dict[str, str] = {
     "flights_enriched": FLIGHTS_ENRICHED_SQL,
@@ -625,4 +631,5 @@ REPORT_SQL: dict[str, str] = {
     "streaming_enrichment": STREAMING_ENRICHMENT_SQL,
     "incremental_refresh": INCREMENTAL_REFRESH_SQL,
     "ingest_destinations": INGEST_DESTINATIONS_SQL,
+    "belt_hourly_load": BELT_HOURLY_LOAD_SQL,
 }
