@@ -21,6 +21,7 @@ from runway.sources.tables import Lakehouse
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen report or job, and return an exit code."""
     parser = argparse.ArgumentParser(prog="runway")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run one report over a folder of landed Parquet tables")

@@ -15,10 +15,12 @@ def name_parts(public_name: Column) -> Column:
 
 
 def dutch_name(parts: Column) -> Column:
+    """Dutch name of parsed name parts, trimmed of spaces."""
     return trim_spaces(parts["dutch"])
 
 
 def english_name(parts: Column) -> Column:
+    """English name of parsed name parts, trimmed of spaces."""
     return trim_spaces(parts["english"])
 
 

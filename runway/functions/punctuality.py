@@ -54,4 +54,5 @@ def delay_label(status: Column) -> Column:
 
 
 def is_late_or_delayed(status: Column) -> Column:
+    """True for the Late and Delayed classes; never NULL."""
     return F.coalesce(status.isin(*DELAYED_CLASSES), F.lit(False))

@@ -25,6 +25,7 @@ def has_state(states: Column, code: str) -> Column:
 
 
 def has_any_state(states: Column, codes: tuple[str, ...]) -> Column:
+    """True when any of ``codes`` is in the raw state list; never NULL."""
     expr = F.lit(False)
     for code in codes:
         expr = expr | has_state(states, code)

@@ -50,6 +50,7 @@ def with_hash_split(eligible: DataFrame, rules: FeedRules = DEFAULT_RULES) -> Da
 
 
 def hash_split(eligible: DataFrame, rules: FeedRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """(train, test) by the hash of the flight id."""
     marked = with_hash_split(eligible, rules)
     return (marked.filter(F.col("split") == "train").drop("split"),
             marked.filter(F.col("split") == "test").drop("split"))
@@ -190,6 +191,7 @@ def confusion_counts(scored: DataFrame, label: str = LABEL, prediction: str = "p
 
 
 def accuracy_from_counts(counts: DataFrame) -> DataFrame:
+    """Add model_accuracy = (TP + TN) / all, NULL without rows."""
     total = F.col("true_positive") + F.col("true_negative") + F.col("false_positive") + F.col("false_negative")
     return counts.withColumn(
         "model_accuracy",

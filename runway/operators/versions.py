@@ -29,6 +29,7 @@ def version_order(raw_text: Column) -> dict[str, Column]:
 
 
 def newest_first(partition: str = "id") -> Window:
+    """Window over each id ordering its versions newest first."""
     return Window.partitionBy(partition).orderBy(*[F.col(c).desc_nulls_last() for c in LATEST_ORDER_COLUMNS])
 
 

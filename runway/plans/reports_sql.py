@@ -32,6 +32,7 @@ def instant(c: str) -> str:
 
 
 def minute(c: str) -> str:
+    """Timestamp text -> UTC minute text, NULL unless valid."""
     return "strftime((" + instant(c) + ") AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M')"
 
 
@@ -41,20 +42,24 @@ def json_text(c: str) -> str:
 
 
 def list_of(c: str) -> str:
+    """List text (JSON or single-quoted) -> VARCHAR list, NULL unless it is an array."""
     j = json_text(c)
     return "(CASE WHEN json_valid(" + j + ") AND json_type(" + j + ") = 'ARRAY' THEN from_json(" + j + ", '[\"VARCHAR\"]') END)"
 
 
 def object_of(c: str) -> str:
+    """Object text (JSON or single-quoted) -> JSON object text, NULL unless it is an object."""
     j = json_text(c)
     return "(CASE WHEN json_valid(" + j + ") AND json_type(" + j + ") = 'OBJECT' THEN " + j + " END)"
 
 
 def minute_ts(c: str) -> str:
+    """Minute text -> naive TIMESTAMP for minute arithmetic."""
     return "try_strptime(" + c + ", '%Y-%m-%d %H:%M')"
 
 
 def has(s: str, code: str) -> str:
+    """True when the state list contains the code; never NULL."""
     return "coalesce(list_contains(" + s + ", '" + code + "'), false)"
 
 
@@ -138,6 +143,7 @@ CURATED_COLUMNS = ENRICHED_COLUMNS + (
 )
 
 def with_curated(parsed: str) -> str:
+    """WITH clause building the enriched, row-rule and curated CTEs over the given sources."""
     return "WITH " + parsed + ", " + ENRICHED + ", " + ROW_RULES + ", " + CURATED + " "
 
 
@@ -420,10 +426,12 @@ def records(endpoint: str, key: str) -> str:
 
 
 def text_field(name: str) -> str:
+    """A record member bound as text: the string when the JSON value is a string, else NULL."""
     return "CASE WHEN json_type(rec, '$.\"" + name + "\"') = 'VARCHAR' THEN json_extract_string(rec, '$.\"" + name + "\"') END AS " + name
 
 
 def int_field(name: str) -> str:
+    """A record member bound as an int: the number when the JSON value is an integer in range, else NULL."""
     return ("CASE WHEN json_type(rec, '$.\"" + name + "\"') IN ('UBIGINT', 'BIGINT') THEN "
             "TRY_CAST(json_extract(rec, '$.\"" + name + "\"') AS INTEGER) END AS " + name)
 

@@ -39,6 +39,7 @@ PAGE_SCHEMA = "endpoint string, page int, fetched_at timestamp, http_status int,
 
 
 class PagePartition(InputPartition):
+    """One input partition: an endpoint and the pages one task fetches."""
     def __init__(self, endpoint: str, pages: list[int]):
         super().__init__((endpoint, tuple(pages)))
         self.endpoint = endpoint
@@ -54,6 +55,7 @@ def parse_pages(spec: str) -> list[int]:
 
 
 class FeedPageReader(DataSourceReader):
+    """Plans one partition per endpoint and page group and fetches them on executors."""
     def __init__(self, options: dict):
         self.options = options
 
@@ -125,6 +127,7 @@ class FeedPageSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``flightfeed`` source with the session."""
     spark.dataSource.register(FeedPageSource)
 
 

@@ -60,6 +60,7 @@ def rebalanced(df: DataFrame, partition_by) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog has table ``name``."""
     return spark.catalog.tableExists(name.replace("`", ""))
 
 
