@@ -134,7 +134,8 @@ def read_token_blocks(spark: SparkSession, path: str, columns: str, take) -> Dat
     chunks = spark.read.parquet(path)
     totals = chunks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = totals.select(F.col("part").alias("of"), (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    placed = chunks.join(before, F.col("part") == F.col("of")).withColumn("part_start", F.col("part_start") + F.col("before"))
+    # One short row per written partition, so the broadcast stays small at any corpus size.
+    placed = chunks.join(F.broadcast(before), F.col("part") == F.col("of")).withColumn("part_start", F.col("part_start") + F.col("before"))
     kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
     schema = spark.createDataFrame([], f"doc_id {kind}, start long, n_tokens long, {columns}").schema
     names = schema.names[3:]
