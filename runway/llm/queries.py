@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import bpe_lexicon, decontaminate, jaccard_join, quality_rules, token_blocks
+from runway.llm import bpe_lexicon, decontaminate, jaccard_join, quality_rules, secret_scan, token_blocks
 from runway.session import read_table, run_location
 
 
@@ -75,3 +75,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[F.col(f"rules.{n}") for n in names], "base_failed", "kept", "ratio")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and place of the secrets in every document."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = [name for name, *_ in secret_scan.PATTERNS]
+    counts = [F.size(F.filter(F.col("secrets.kind"), lambda x: x == F.lit(kinds.index(name)))).cast("long").alias(f"n_{name}") for name in kinds]
+    base = F.filter("secrets", lambda s: s["kind"] < len(kinds))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written_spans(base), 256).alias("base_sha256"),
+                        secret_scan.written_spans(F.col("secrets")).alias("spans"))
