@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from runway.llm.components import connected_components
 from runway.llm.words import find_words, mix, slices
@@ -262,6 +263,7 @@ def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
 
 def with_set_key(docs: DataFrame, n: int) -> DataFrame:
     """Add ``_set_key``, the 128-bit key of each text's shingle set (null without words)."""
+    docs = docs.drop("_set_key")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,5 +274,4 @@ def with_set_key(docs: DataFrame, n: int) -> DataFrame:
                 key[row[first]] = [k.tobytes() for k in keys]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(key, pa.binary())], [*part.schema.names, "_set_key"])
 
-    schema = docs.schema.add("_set_key", "binary") if "_set_key" not in docs.columns else docs.schema
-    return docs.mapInArrow(build, schema)
+    return docs.mapInArrow(build, StructType([*docs.schema, StructField("_set_key", BinaryType())]))

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import bpe_lexicon, decontaminate, jaccard_join, quality_rules, secret_scan, token_blocks
+from runway.llm import (bpe_lexicon, decontaminate, jaccard_join, main_text, quality_classifier, quality_rules, secret_scan, token_blocks,
+                        url_reputation, warc)
 from runway.session import read_table, run_location
 
 
@@ -85,3 +86,43 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] < len(kinds))
     return found.select("doc_id", *counts, F.sha2(secret_scan.written_spans(base), 256).alias("base_sha256"),
                         secret_scan.written_spans(F.col("secrets")).alias("spans"))
+
+
+#: Verdicts for hosts and paths that need no evidence.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels outside the held-out fifth."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_documents(read_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and return what each record holds."""
+    path = run_location(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's url.
+
+    The number in a url's path is the id of the document that the page shows,
+    so that document's label is the page's outcome: bad if it is of low quality
+    or toxic.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    shown = F.expr("try_cast(nullif(regexp_extract(url, '://[^?#]*/([0-9]+)', 1), '') AS BIGINT)")
+    outcomes = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id", "left").select("url", "bad")
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
