@@ -8,10 +8,13 @@ Method, a token-group matrix:
    hash wherever it would hold more than ``GROUP_SHINGLES`` shingles.
 3. The matrix holds, per group, the union of its members' rarest shingles. Two
    sets of the wanted similarity always share one of those, so groups that
-   share no matrix entry need not meet.
-4. For groups that meet, each set of one is first compared with the other's
-   whole union. Only when that overlap is large enough is the group opened and
-   its members compared one by one, exactly.
+   share no matrix entry, or only one among sets of too different sizes, need
+   not meet.
+4. For groups that meet, counts of their shingles in ``SKETCH`` buckets bound
+   the overlap of any two members from above. Where the bound allows a link,
+   each set of one group is compared with the other's whole union. Only when
+   that overlap is large enough is the group opened and its members compared
+   one by one, exactly.
 5. Links are joined to components without gathering any component in a task.
 
 No candidate is dropped: rareness only orders the shingles, and any order gives
@@ -42,6 +45,9 @@ GROUP_SHINGLES = 1 << 16
 #: Buckets in which shingles are counted to find the common ones, and the rows that carry them.
 COUNT_BUCKETS, COUNT_ROWS = 1 << 20, 16
 
+#: Buckets in which a set's shingles are counted to bound overlaps.
+SKETCH = 128
+
 _KEYS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
 
 
@@ -105,9 +111,9 @@ def shingle_ranks(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``set_key``, ``family`` and its rarest shingles (``rare``).
+    """Per document: ``doc_id``, ``n_shingles``, ``set_key``, ``family``, ``sketch`` and its rarest shingles (``rare``).
 
-    ``rare`` is long enough that two sets whose intersection is ``percent`` of
+    ``rare`` starts with the rarest and is long enough that two sets whose intersection is ``percent`` of
     their union or more share an entry. Documents without words have null keys.
     """
     texts = docs.select("doc_id", "text")
@@ -129,16 +135,19 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 key, family = np.full(part.num_rows, None, object), np.full(part.num_rows, None, object)
                 key[held] = [k.tobytes() for k in keys]
                 family[held] = least.view(np.int64)
+                spread = np.bincount(row * SKETCH + (found >> np.uint64(57)).astype(np.int64), minlength=part.num_rows * SKETCH)
+                sketch = np.minimum(spread, 255).astype(np.uint8).reshape(-1, SKETCH)
                 ends = np.zeros(part.num_rows, np.int32)
                 ends[held] = prefix
                 offsets = np.concatenate([[0], np.cumsum(ends)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n_shingles), pa.array(key, pa.binary()), pa.array(family, pa.int64()),
+                     pa.array([x.tobytes() for x in sketch], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare.view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_key", "family", "rare"])
+                    ["doc_id", "n_shingles", "set_key", "family", "sketch", "rare"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(build, f"doc_id {id_type}, n_shingles long, set_key binary, family long, rare array<long>")
+    return texts.mapInArrow(build, f"doc_id {id_type}, n_shingles long, set_key binary, family long, sketch binary, rare array<long>")
 
 
 def _members(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -191,21 +200,52 @@ def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int, same:
                 yield i, j
 
 
+def _within_bound(meet: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs of groups whose sketches allow that a member of one is similar to a member of the other.
+
+    No two members share more than the sum, over the buckets, of the lesser of
+    the groups' highest counts. A count of 255 stands for any higher one.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                tops = []
+                for column in (part.column(2), part.column(4)):
+                    counts = np.frombuffer(b"".join(column.flatten().to_pylist()), np.uint8).reshape(-1, SKETCH)
+                    offsets = column.offsets.to_numpy()
+                    tops.append(np.maximum.reduceat(counts, offsets[:-1] - offsets[0], axis=0).astype(np.int64))
+                shared = np.where((tops[0] == 255) & (tops[1] == 255), 1 << 40, np.minimum(*tops)).sum(axis=1)
+                least = part.column(3).to_numpy() + part.column(5).to_numpy()
+                ok = 100 * shared >= percent * (least - shared)
+                yield part.select(["one", "two"]).filter(pa.array(ok))
+
+    side = lambda name: groups.select(F.col("grp").alias(name), F.col("sketches").alias(f"{name}_sketches"), F.col("least").alias(f"{name}_least"))
+    return meet.join(side("one"), "one").join(side("two"), "two").select(
+        "one", "two", "one_sketches", "one_least", "two_sketches", "two_least").mapInArrow(keep, "one long, two long")
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys that connect exactly the similar sets."""
     classes = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("family").alias("family"),
-        F.first("rare").alias("rare"))
-    weight = classes.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "family", "sketch", "rare")])
+    weight = classes.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     parts = F.ceil(F.col("weight") / GROUP_SHINGLES)
     grouped = classes.join(weight, "family").select(
-        "doc_id", "set_key", "rare", "members",
+        "doc_id", "set_key", "n_shingles", "sketch", "rare",
         F.xxhash64("family", F.pmod(F.xxhash64("set_key"), parts)).alias("grp")).checkpoint()
-    matrix = grouped.select("grp", F.explode("rare").alias("shingle")).distinct()
-    meet = matrix.alias("l").join(matrix.alias("r"), "shingle").where("l.grp < r.grp").select(
+    # The rarest shingle that two similar sets share is among the first `early` of the smaller set.
+    n_early = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent) - 1e-9) + 1
+    matrix = grouped.select("grp", "n_shingles", n_early.alias("n_early"), F.posexplode("rare").alias("place", "shingle")).groupBy(
+        "shingle", "grp").agg(F.count("*").alias("members"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
+                              F.max(F.col("place") < F.col("n_early")).alias("early"))
+    close = (F.col("l.most") * 100 >= F.col("r.least") * percent) & (F.col("r.most") * 100 >= F.col("l.least") * percent)
+    meet = matrix.alias("l").join(matrix.alias("r"), "shingle").where("l.grp < r.grp AND (l.early OR r.early)").where(close).select(
         F.col("l.grp").alias("one"), F.col("r.grp").alias("two")).distinct()
-    inner = grouped.where("members > 1").select(F.col("grp").alias("one"), F.col("grp").alias("two")).distinct()
-    meet = meet.unionByName(inner).checkpoint()
+    groups = grouped.groupBy("grp").agg(F.collect_list("sketch").alias("sketches"), F.min("n_shingles").alias("least"))
+    inner = matrix.where("members > 1").select(F.col("grp").alias("one"), F.col("grp").alias("two")).distinct()
+    meet = _within_bound(meet, groups, percent).unionByName(inner).checkpoint()
     asked = meet.select(F.explode(F.array("one", "two")).alias("grp")).distinct()
     members = _members(docs, grouped.join(asked, "grp").select("grp", "doc_id", "set_key"), n).checkpoint()
 
