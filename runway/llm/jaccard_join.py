@@ -4,14 +4,15 @@ Method, a token-group matrix:
 
 1. Every text becomes its set of distinct word shingles, hashed to 64 bits.
    Texts with equal sets fold into one class, so copies cost one row.
-2. Classes that share their least shingle form a group; a group is split by
-   hash wherever it would hold more than ``GROUP_SHINGLES`` shingles.
+2. Classes that share their least shingles under three orders form a group; a
+   group is split by hash wherever it would hold more than ``GROUP_SHINGLES``
+   shingles or ``GROUP_SETS`` sets.
 3. The matrix holds, per group, the union of its members' rarest shingles. Two
    sets of the wanted similarity always share one of those, so groups that
    share no matrix entry, or only one among sets of too different sizes, need
    not meet.
-4. For groups that meet, counts of their shingles in ``SKETCH`` buckets bound
-   the overlap of any two members from above. Where the bound allows a link,
+4. For groups that meet, counts of each member's shingles in ``SKETCH`` buckets
+   bound the overlap of any two members from above. Where a bound allows a link,
    each set of one group is compared with the other's whole union. Only when
    that overlap is large enough is the group opened and its members compared
    one by one, exactly.
@@ -40,15 +41,18 @@ from runway.llm.components import connected_components
 from runway.llm.words import find_words, mix, slices
 from runway.session import ensure_checkpoint_dir
 
-#: Shingles that a group holds at most, unless one text alone has more.
-GROUP_SHINGLES = 1 << 16
+#: Shingles and sets that a group holds at most (on average, as hashing splits it), unless one text alone has more.
+GROUP_SHINGLES, GROUP_SETS = 1 << 15, 128
 #: Buckets in which shingles are counted to find the common ones, and the rows that carry them.
 COUNT_BUCKETS, COUNT_ROWS = 1 << 20, 16
 
 #: Buckets in which a set's shingles are counted to bound overlaps.
 SKETCH = 128
 
-_KEYS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
+#: Bits of the filter that keeps most unneeded texts out of the shuffle.
+FILTER_BITS = 1 << 25
+
+_KEYS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89, 0x452821E638D01377], np.uint64)
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +75,17 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _set_keys(row: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First position, 128-bit key and least scrambled shingle of each non-empty set."""
+    """First position, 128-bit key and family of each non-empty set.
+
+    The family hashes the set's least shingles under three orders, so it mostly
+    survives small edits.
+    """
     first = np.flatnonzero(np.diff(row, prepend=-1))
     if not len(first):
         return first, np.zeros((0, 2), np.uint64), np.zeros(0, np.uint64)
     sums = [np.add.reduceat(mix(found ^ k), first) for k in _KEYS[:2]]
-    return first, np.stack(sums, axis=1), np.minimum.reduceat(mix(found ^ _KEYS[2]), first)
+    least = [np.minimum.reduceat(mix(found ^ k), first) for k in _KEYS[2:]]
+    return first, np.stack(sums, axis=1), mix(least[0] ^ mix(least[1] ^ mix(least[2])))
 
 
 def shingle_ranks(texts: DataFrame, n: int) -> np.ndarray:
@@ -150,6 +159,26 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(build, f"doc_id {id_type}, n_shingles long, set_key binary, family long, sketch binary, rare array<long>")
 
 
+def _asked_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ids ``wanted`` may hold, judged by a bitmap of fixed size; a few others pass too."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    # Spark numbers bitmap buckets and their bits from 1 on.
+    numbered = wanted.where("doc_id IS NOT NULL").select((place("doc_id") + 1).alias("bit"))
+    bits = numbered.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    held = np.zeros((FILTER_BITS // (8 * 4096), 4096), np.uint8)
+    for r in bits.collect():
+        held[r.part - 1] = np.frombuffer(r.bits, np.uint8)
+    flags = held.ravel()
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(2).to_numpy()
+            asked = (flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool) | batch.column(0).is_null().to_numpy(zero_copy_only=False)
+            yield batch.select([0, 1]).filter(pa.array(asked))
+
+    return texts.withColumn("bit", place("text_id")).mapInArrow(keep, texts.schema)
+
+
 def _members(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """Whole shingle sets of the wanted classes, gathered per group."""
 
@@ -165,7 +194,7 @@ def _members(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                     [part.column(0).take(pa.array(keep, pa.int64())), pa.array([asked[i] for i in keep], pa.binary()),
                      pa.array([held[i][1] for i in keep], pa.binary())], ["grp", "set_key", "shingles"])
 
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
+    texts = _asked_texts(docs.select(F.col("doc_id").alias("text_id"), "text"), wanted)
     found = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("grp", "set_key", "text")
     sets = found.mapInArrow(build, "grp long, set_key binary, shingles binary")
     return sets.groupBy("grp").agg(F.collect_list(F.struct("set_key", "shingles")).alias("sets"))
@@ -200,52 +229,60 @@ def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int, same:
                 yield i, j
 
 
-def _within_bound(meet: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs of groups whose sketches allow that a member of one is similar to a member of the other.
+def _may_link(one: np.ndarray, two: np.ndarray, percent: int, same: bool) -> bool:
+    """Whether the sketches allow that a set of one group is similar to a set of the other.
 
-    No two members share more than the sum, over the buckets, of the lesser of
-    the groups' highest counts. A count of 255 stands for any higher one.
+    Two sets share at most the sum of the lesser counts. A count of 255 stands
+    for any higher one, so it excludes nothing.
     """
+    if (one == 255).any() or (two == 255).any():
+        return True
+    size = two.sum(axis=1, dtype=np.int64)
+    for i, sketch in enumerate(one):
+        shared = np.minimum(two[i + 1:] if same else two, sketch).sum(axis=1, dtype=np.int64)
+        if (100 * shared >= percent * (sketch.sum(dtype=np.int64) + size[i + 1 if same else 0:] - shared)).any():
+            return True
+    return False
+
+
+def _within_bound(meet: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs of groups, or of a group with itself, that may hold a link."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                tops = []
-                for column in (part.column(2), part.column(4)):
-                    counts = np.frombuffer(b"".join(column.flatten().to_pylist()), np.uint8).reshape(-1, SKETCH)
-                    offsets = column.offsets.to_numpy()
-                    tops.append(np.maximum.reduceat(counts, offsets[:-1] - offsets[0], axis=0).astype(np.int64))
-                shared = np.where((tops[0] == 255) & (tops[1] == 255), 1 << 40, np.minimum(*tops)).sum(axis=1)
-                least = part.column(3).to_numpy() + part.column(5).to_numpy()
-                ok = 100 * shared >= percent * (least - shared)
-                yield part.select(["one", "two"]).filter(pa.array(ok))
-
-    side = lambda name: groups.select(F.col("grp").alias(name), F.col("sketches").alias(f"{name}_sketches"), F.col("least").alias(f"{name}_least"))
+            held = [np.frombuffer(b"".join(c.flatten().to_pylist()), np.uint8).reshape(-1, SKETCH) for c in (batch.column(2), batch.column(3))]
+            cuts = [c.offsets.to_numpy() - c.offsets[0].as_py() for c in (batch.column(2), batch.column(3))]
+            names = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            ok = [_may_link(held[0][cuts[0][k]:cuts[0][k + 1]], held[1][cuts[1][k]:cuts[1][k + 1]], percent, a == b)
+                  for k, (a, b) in enumerate(names)]
+            yield batch.select(["one", "two"]).filter(pa.array(ok, pa.bool_()))
+
+    side = lambda name: groups.select(F.col("grp").alias(name), F.col("sketches").alias(f"{name}_sketches"))
     return meet.join(side("one"), "one").join(side("two"), "two").select(
-        "one", "two", "one_sketches", "one_least", "two_sketches", "two_least").mapInArrow(keep, "one long, two long")
+        "one", "two", "one_sketches", "two_sketches").mapInArrow(keep, "one long, two long")
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys that connect exactly the similar sets."""
     classes = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "family", "sketch", "rare")])
-    weight = classes.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
-    parts = F.ceil(F.col("weight") / GROUP_SHINGLES)
+    weight = classes.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
+    parts = F.ceil(F.greatest(F.col("weight") / GROUP_SHINGLES, F.col("members") / GROUP_SETS))
     grouped = classes.join(weight, "family").select(
         "doc_id", "set_key", "n_shingles", "sketch", "rare",
         F.xxhash64("family", F.pmod(F.xxhash64("set_key"), parts)).alias("grp")).checkpoint()
     # The rarest shingle that two similar sets share is among the first `early` of the smaller set.
     n_early = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent) - 1e-9) + 1
-    matrix = grouped.select("grp", "n_shingles", n_early.alias("n_early"), F.posexplode("rare").alias("place", "shingle")).groupBy(
-        "shingle", "grp").agg(F.count("*").alias("members"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"),
-                              F.max(F.col("place") < F.col("n_early")).alias("early"))
+    entries = grouped.select("grp", F.col("n_shingles").cast("int").alias("size"), n_early.alias("n_early"), F.posexplode("rare").alias(
+        "place", "shingle")).select("shingle", "grp", "size", (F.col("place") < F.col("n_early")).alias("early"))
+    matrix = entries.repartition("shingle").groupBy("shingle", "grp").agg(
+        F.count("*").alias("members"), F.min("size").alias("least"), F.max("size").alias("most"), F.max("early").alias("early"))
     close = (F.col("l.most") * 100 >= F.col("r.least") * percent) & (F.col("r.most") * 100 >= F.col("l.least") * percent)
-    meet = matrix.alias("l").join(matrix.alias("r"), "shingle").where("l.grp < r.grp AND (l.early OR r.early)").where(close).select(
+    apart = "l.grp < r.grp OR (l.grp = r.grp AND l.members > 1)"
+    meet = matrix.alias("l").join(matrix.alias("r"), "shingle").where(apart).where("l.early OR r.early").where(close).select(
         F.col("l.grp").alias("one"), F.col("r.grp").alias("two")).distinct()
-    groups = grouped.groupBy("grp").agg(F.collect_list("sketch").alias("sketches"), F.min("n_shingles").alias("least"))
-    inner = matrix.where("members > 1").select(F.col("grp").alias("one"), F.col("grp").alias("two")).distinct()
-    meet = _within_bound(meet, groups, percent).unionByName(inner).checkpoint()
+    groups = grouped.groupBy("grp").agg(F.collect_list("sketch").alias("sketches"))
+    meet = _within_bound(meet, groups, percent).checkpoint()
     asked = meet.select(F.explode(F.array("one", "two")).alias("grp")).distinct()
     members = _members(docs, grouped.join(asked, "grp").select("grp", "doc_id", "set_key"), n).checkpoint()
 
