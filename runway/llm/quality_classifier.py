@@ -6,7 +6,7 @@ that tasks sum over their rows. Isotonic regression on labelled rows that the
 fit did not see turns the raw output into a chance between 0 and 1.
 
 Ids, languages and sources are never inputs. Null and empty texts are scored
-like any other. Labels that contradict each other for one id are not used.
+like any other; without labels every score is 0.5. Labels that contradict each other for one id are not used.
 """
 
 from __future__ import annotations
@@ -87,6 +87,8 @@ class Model:
         return self.features(stats) @ self.weights
 
     def score(self, stats: np.ndarray) -> np.ndarray:
+        if not self.weights.any():
+            return np.full(len(stats), 0.5)
         return np.clip(np.interp(self.raw(stats), self.levels, self.chances), 0, 1)
 
 

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runway.session import ensure_checkpoint_dir
+
 #: Share of bad pages that the lower posterior bound must pass, and the bound's distance in standard deviations.
 MOST_BAD, DEVIATIONS = 0.5, 1.645
 #: Public suffixes of two labels; all others have one.
@@ -53,7 +55,7 @@ def _shrink(level: DataFrame, name: str) -> DataFrame:
     """
     spread = F.col("prior") * (1 - F.col("prior"))
     excess = F.sum((F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * spread)
-    alike = level.agg((excess / F.sum(F.col("n") * (F.col("n") - 1) * spread)).alias("r")).first().r
+    alike = level.agg(F.try_divide(excess, F.sum(F.col("n") * (F.col("n") - 1) * spread)).alias("r")).first().r
     strength = 1 / min(0.9, max(0.001, alike if alike is not None else 0.001)) - 1
     return level.withColumn("strength", F.lit(strength)).withColumn(
         name, (F.col("prior") * strength + F.col("bad")) / (strength + F.col("n")))
@@ -70,6 +72,7 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     wide = two.isin(*TWO_PART_SUFFIXES)
     last = lambda k: F.array_join(F.slice(labels, F.greatest(F.size(labels) - k + 1, F.lit(1)), F.lit(k)), ".")
     hosts = hosts.withColumn("domain", F.when(wide, last(3)).otherwise(two)).withColumn("suffix", F.when(wide, two).otherwise(last(1)))
+    ensure_checkpoint_dir(outcomes.sparkSession)
     hosts = hosts.checkpoint()
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     whole = (total.bad + 1) / (total.n + 2) if total.n else 0.0
