@@ -78,10 +78,6 @@ class FeedRules:
     holdout_percent: int = 20
     split_seed: int = 42
     split_weights: tuple[float, float] = (0.8, 0.2)
-    # Largest row count of a side that may be broadcast to every executor. The
-    # broadcast sides are narrow (a few keys and measures, well under 100 bytes
-    # a row), so this keeps a broadcast in the tens of megabytes.
-    broadcast_row_limit: int = 500_000
 
 
 DEFAULT_RULES = FeedRules()

@@ -16,18 +16,20 @@ _JSON_OPTIONS = {"allowSingleQuotes": "true"}
 
 
 def list_text(text: Column) -> Column:
-    """Parse a list text into ``array<string>``; unreadable text gives NULL."""
-    return F.from_json(text, "array<string>", _JSON_OPTIONS)
+    """Parse a list text into ``array<string>``; unreadable text, or text after the list, gives NULL."""
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "v array<string>, end int", _JSON_OPTIONS)
+    return F.when(held["end"] == 1, held["v"])
 
 
 def object_text(text: Column, members: tuple[str, ...]) -> Column:
     """Parse an object text into a struct of string members.
 
     A missing or null member is NULL; text that is not such an object (the bare
-    word ``None`` included) gives NULL for every member.
+    word ``None`` and an object with text after it included) gives NULL for
+    every member.
     """
     ddl = ", ".join(f"`{m}` string" for m in members)
-    return F.from_json(text, ddl, _JSON_OPTIONS)
+    return F.from_json(F.when(text.rlike(r"\}\s*$"), text), ddl, _JSON_OPTIONS)
 
 
 def map_value(map_col: Column, key: str) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from runway.config import DEFAULT_RULES, FeedRules
 from runway.functions import punctuality as P
-from runway.operators.joins import left_join_small
+from runway.operators.joins import left_join_unique
+from runway.session import run_location
 from runway.schemas import CURATED_FLIGHT_COLUMNS
 
 CONGESTION_KEYS = ["scheduleDate", "traffic_hour", "terminal"]
@@ -63,5 +64,9 @@ def curate_flights(enriched: DataFrame, rules: FeedRules = DEFAULT_RULES, carry:
         F.col("terminal_polls").alias("no_flights_in_terminal"),
         "congestion_index",
     )
-    joined = left_join_small(base, profile, CONGESTION_KEYS, rules, null_safe=True)
+    # Stored first, so that Spark knows the small table's size when it plans the join.
+    stored = run_location(base.sparkSession, "congestion-profile")
+    profile.write.parquet(stored)
+    profile = base.sparkSession.read.parquet(stored)
+    joined = left_join_unique(base, profile, CONGESTION_KEYS, null_safe=True)
     return joined.select(*CURATED_FLIGHT_COLUMNS, *carry)

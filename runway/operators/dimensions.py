@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runway.config import DEFAULT_RULES, FeedRules
 from runway.functions import destinations as D
-from runway.operators.joins import left_join_small
+from runway.operators.joins import left_join_unique
 
 
 def airline_names(airlines: DataFrame) -> DataFrame:
@@ -47,12 +47,12 @@ def star_join(curated: DataFrame, airlines: DataFrame, aircraft_types: DataFrame
               rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Attach dimension attributes to every curated row (needs ``last_stop``).
 
-    Each collapsed dimension is broadcast after a size check, so the wide
-    flight side is never shuffled for these joins.
+    The collapsed dimensions are small beside the flights, so Spark broadcasts
+    them and leaves the wide flight side where it is.
     """
-    df = left_join_small(curated, airline_names(airlines), ["airlineCode"], rules)
-    df = left_join_small(df, aircraft_descriptions(aircraft_types), ["iataMain", "iataSub"], rules)
-    return left_join_small(df, destination_attributes(destinations, rules), ["last_stop"], rules)
+    df = left_join_unique(curated, airline_names(airlines), ["airlineCode"])
+    df = left_join_unique(df, aircraft_descriptions(aircraft_types), ["iataMain", "iataSub"])
+    return left_join_unique(df, destination_attributes(destinations, rules), ["last_stop"])
 
 
 def dimension_conflicts(airlines: DataFrame, aircraft_types: DataFrame, destinations: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from runway.config import DEFAULT_RULES, FeedRules
 from runway.functions.punctuality import is_late_or_delayed
 from runway.functions.timestamps import parse_schedule_date
 from runway.operators.curate import congestion_profile
-from runway.operators.joins import left_join_small
+from runway.operators.joins import left_join_unique
 
 
 def _status_is(name: str):
@@ -69,7 +69,7 @@ def _punctuality_by(latest: DataFrame, key) -> DataFrame:
 def airline_punctuality(latest: DataFrame, airline_names: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Punctuality per airline over newest polls, ranked best first, with the airline name."""
     per_airline = _punctuality_by(latest, "airlineCode")
-    named = left_join_small(per_airline, airline_names, ["airlineCode"], rules)
+    named = left_join_unique(per_airline, airline_names, ["airlineCode"])
     return named.select(
         "airlineCode", "airline_name", "flights", "late_or_delayed", "cancelled",
         "share_late_or_delayed", "avg_delay_min",
@@ -81,7 +81,7 @@ def destination_punctuality(latest: DataFrame, destination_attributes: DataFrame
     """Punctuality per last route stop over newest polls, with the airport's country."""
     per_stop = _punctuality_by(latest, "last_stop")
     attrs = destination_attributes.select("last_stop", F.col("destination_country").alias("country"))
-    joined = left_join_small(per_stop, attrs, ["last_stop"], rules)
+    joined = left_join_unique(per_stop, attrs, ["last_stop"])
     return joined.select(
         F.col("last_stop").alias("stop"), "country", "flights", "late_or_delayed",
         "share_late_or_delayed", "avg_delay_min",

@@ -1,38 +1,21 @@
-"""Joins against small sides whose size is checked before they are broadcast."""
+"""Left joins with a side that has one row per key."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.config import DEFAULT_RULES, FeedRules
-
 
-def bounded_side(small: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
-    """Return ``small`` marked for broadcast when its row count is within the limit.
+def left_join_unique(big: DataFrame, small: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Left join ``big`` with a key-unique ``small`` side; the row count of ``big`` is kept.
 
-    The side is persisted (memory, spilling to disk) and counted first, so the
-    decision rests on its real size. Beyond the limit it stays a normal side
-    and Spark shuffles both inputs (with AQE splitting skewed partitions).
-    A lost executor only costs a recomputation from lineage.
+    Spark broadcasts the side or shuffles both, by its size. Nothing is kept
+    between calls, so each join sees the files that are there when it runs.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= rules.broadcast_row_limit:
-        return F.broadcast(small)
-    return small
-
-
-def left_join_small(big: DataFrame, small: DataFrame, keys: list[str], rules: FeedRules = DEFAULT_RULES,
-                    null_safe: bool = False) -> DataFrame:
-    """Left join ``big`` with a key-unique ``small`` side; the row count of ``big`` is kept."""
     if not null_safe:
-        return big.join(bounded_side(small, rules), on=keys, how="left")
-    renamed = small.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in small.columns])
-    side = bounded_side(renamed, rules)
-    cond = None
-    for k in keys:
-        c = big[k].eqNullSafe(side[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = big.join(side, on=cond, how="left")
-    return joined.drop(*[f"__r_{k}" for k in keys])
+        return big.join(small, on=keys, how="left")
+    side = small.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in small.columns])
+    equal = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys])
+    return big.join(side, on=equal, how="left").drop(*[f"__r_{k}" for k in keys])

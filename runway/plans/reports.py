@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ from runway.plans import ingestion as ING
 from runway.plans import modelling as MOD
 from runway.plans import refine as REF
 from runway.schemas import ENRICHED_FLIGHT_COLUMNS, FLIGHTS_SCHEMA
-from runway.session import read_table, run_location, spread, pin_zone
+from runway.session import ensure_checkpoint_dir, pin_zone, read_table, run_location
 from runway.sources import pages as PG
 from runway.sources import tables as TB
 from runway.sources.tables import Lakehouse, overwrite_table
@@ -51,13 +50,13 @@ CARRY = (RAW_LAST_UPDATED, LAST_STOP, BELTS)
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw flight polls of a landed folder, in feed column order."""
     pin_zone(spark)
-    return spread(read_table(spark, tables_dir, "flights").select(*RAW_COLUMNS))
+    return read_table(spark, tables_dir, "flights").select(*RAW_COLUMNS)
 
 
 def feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed API pages of a landed folder."""
     pin_zone(spark)
-    return spread(read_table(spark, tables_dir, "feed_pages"))
+    return read_table(spark, tables_dir, "feed_pages")
 
 
 def enriched_flights(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -441,8 +440,9 @@ def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hash_model(spark: SparkSession, tables_dir: str, exact: bool = True):
-    # Fitting makes several passes and scoring one more; keep the rows once.
-    eligible = _eligible(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fitting makes several passes and scoring one more; the model's columns are stored once for this call.
+    ensure_checkpoint_dir(spark)
+    eligible = _eligible(spark, tables_dir).select("id", "lastUpdatedAt", M.LABEL, *M.NUMERIC_FEATURES, *M.CATEGORICAL_FEATURES).checkpoint()
     train, test = M.hash_split(eligible)
     return M.fit_delay_model(M.finite_features(train), exact=exact), test
 
@@ -651,18 +651,19 @@ def latest_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return INC.latest_state_upsert(spark, lake, batch)
 
 
-PAGES_GLOB = "feed_pages*.parquet"
+#: The page table, be it one file or a folder of files.
+PAGES_TABLE = "feed_pages*.parquet"
 
 
 def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the page ingestion streams to completion; returns the committed raw flight rows."""
     layout = STREAM.StreamLayout(run_location(spark, "page-stream"))
-    STREAM.run_to_completion(STREAM.start_page_ingest(spark, tables_dir, layout, file_glob=PAGES_GLOB))
+    STREAM.run_to_completion(STREAM.start_page_ingest(spark, f"{tables_dir}/{PAGES_TABLE}", layout))
     return STREAM.read_sink(spark, layout, "raw_flights").select("page_uid", "position", *RAW_COLUMNS)
 
 
 def streaming_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment stream to completion; returns the committed enriched rows."""
     layout = STREAM.StreamLayout(run_location(spark, "enrich-stream"))
-    STREAM.run_to_completion([STREAM.start_enrichment(spark, tables_dir, layout, file_glob=PAGES_GLOB)])
+    STREAM.run_to_completion([STREAM.start_enrichment(spark, f"{tables_dir}/{PAGES_TABLE}", layout)])
     return STREAM.read_sink(spark, layout, "enriched_flights").select(*ENRICHED_FLIGHT_COLUMNS)

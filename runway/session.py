@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,14 @@ def pin_zone(spark: SparkSession, zone: str = UTC) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job-owned tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the
-    session warehouse is used, which every executor can reach as well.
+    The cluster names it in ``spark.checkpoint.dir``. Only a session that runs on
+    this machine alone may do without it; it uses its warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -52,18 +55,3 @@ def run_location(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the landed Parquet tables of a folder (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    A large file written as a single row group reads as one task, and every
-    per-row parse after it then runs on one core. Such inputs are
-    repartitioned round-robin to the default parallelism; inputs that already
-    split into enough partitions (the normal case for large tables) are left
-    as they are, so no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -43,7 +43,8 @@ def envelope_array(endpoint: Column, body_variant: Column) -> Column:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``_body`` (variant, NULL when not JSON) and ``_records`` (the envelope array)."""
-    body = F.try_parse_json(F.col("body"))
+    # Wrapped, so that a body with anything after its object is no JSON either.
+    body = F.variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}"))), "$.v", "variant")
     return pages.withColumn("_body", body).withColumn(
         "_records",
         F.when(

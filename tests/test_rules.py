@@ -181,20 +181,18 @@ def test_trust_direction_option(spark):
 
 
 def test_results_do_not_depend_on_broadcasting(spark, data_dir):
-    from runway.config import FeedRules
     from runway.operators.dimensions import star_join
     folder = f"{data_dir}/odd"
     raw = spark.read.parquet(f"{folder}/flights.parquet")
     dims = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("airlines", "aircraft_types", "destinations")]
-    no_broadcast = FeedRules(broadcast_row_limit=0)
     default = star_join(curate_flights(enrich_flights(raw, carry=("last_stop",)), carry=("last_stop",)), *dims)
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        shuffled = star_join(curate_flights(enrich_flights(raw, carry=("last_stop",)), no_broadcast, carry=("last_stop",)),
-                             *dims, rules=no_broadcast)
+        shuffled = star_join(curate_flights(enrich_flights(raw, carry=("last_stop",)), carry=("last_stop",)),
+                             *dims)
         shuffled.collect()
         assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
         assert default.count() == shuffled.count() == raw.count()
