@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.session import run_location
+
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)\s*$")
 
@@ -35,7 +37,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, records
     sized = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
     shared = sized.where(F.col("size") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").select(F.col("digest").alias("same"), "first_id")
-    rows = sized.join(shared, F.col("digest") == F.col("same"), "left")
+    # Stored first: Spark then knows how small the table is, and need not shuffle the payloads to join it.
+    stored = run_location(pages.sparkSession, "shared-payloads")
+    shared.write.parquet(stored)
+    rows = sized.join(pages.sparkSession.read.parquet(stored), F.col("digest") == F.col("same"), "left")
     revisit = F.col("same").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
