@@ -617,7 +617,7 @@ def append_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = T.StructType(FLIGHTS_SCHEMA.fields + [T.StructField("gate", T.StringType())])
     records = PG.page_records(feed_pages(spark, tables_dir).filter(F.col("endpoint") == "flights"))
     batch = PG.bind_records(records, schema).drop("page_uid", "position")
-    TB.append_evolve(spark, batch, lake.table("raw", "flights"))
+    TB.append_evolve(spark, TB.by_day(batch), lake.table("raw", "flights"))
     return spark.table(lake.table("raw", "flights")).select("id", "lastUpdatedAt", "gate")
 
 
@@ -626,10 +626,8 @@ def _curated_lake(spark: SparkSession, tables_dir: str, name: str) -> Lakehouse:
     pin_zone(spark)
     lake = fresh_lake(spark, name)
     ING.backfill_raw_tables(spark, tables_dir, lake, ("flights",))
-    raw = spark.table(lake.table("raw", "flights")).select(*RAW_COLUMNS)
-    TB.overwrite_table(spark, enrich_flights(raw), lake.table("enriched", "flights_enriched"), ("scheduleDate",))
-    enriched = spark.table(lake.table("enriched", "flights_enriched")).select(*ENRICHED_FLIGHT_COLUMNS)
-    TB.overwrite_table(spark, curate_flights(enriched), lake.table("curated", "flights_curated"), ("scheduleDate",))
+    REF.rebuild_enriched_flights(spark, lake)
+    REF.rebuild_curated_flights(spark, lake)
     return lake
 
 

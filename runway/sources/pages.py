@@ -124,8 +124,8 @@ def record_type_violations(pages: DataFrame) -> DataFrame:
     return records.select("page_uid", "position", F.inline(F.array_compact(F.array(*checks))))
 
 
-def page_quarantine(pages: DataFrame) -> DataFrame:
-    """Pages that yield no records, with the first reason that applies."""
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Per page: endpoint, status, its number of records, and the first reason why it has none (else NULL)."""
     parsed = parsed_pages(pages)
     status_ok = F.coalesce(F.col("http_status") == F.lit(200), F.lit(False))
     is_object = F.coalesce(F.startswith(_json_type(F.col("_body")), F.lit("OBJECT")), F.lit(False))
@@ -136,9 +136,13 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
         .when(F.col("_records").isNull(), F.lit("missing_key"))
         .when(F.size(F.col("_records")) == 0, F.lit("empty"))
     )
-    return parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "page_uid", "endpoint", "http_status", "reason"
-    )
+    records = F.greatest(F.coalesce(F.size("_records"), F.lit(0)), F.lit(0)).alias("records")
+    return parsed.select("page_uid", "endpoint", "http_status", records, reason.alias("reason"))
+
+
+def page_quarantine(pages: DataFrame) -> DataFrame:
+    """Pages that yield no records, with the first reason that applies."""
+    return page_outcomes(pages).filter(F.col("reason").isNotNull()).select("page_uid", "endpoint", "http_status", "reason")
 
 
 def duplicate_pages(pages: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each layer is one database with an explicit location under a shared root.
 Raw tables accumulate appended polls; enriched and curated tables are
-rebuilt. Flight tables are partitioned by ``scheduleDate`` so a refresh can
-rewrite only the dates it touched.
+rebuilt. Flight tables are partitioned by ``flight_day``, a key made from
+``scheduleDate``, so a refresh can rewrite only the dates it touched while
+``scheduleDate`` itself stays an ordinary column with its exact text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,18 @@ from pyspark.sql import types as T
 from runway.session import ensure_checkpoint_dir
 
 
+FLIGHT_DAY = "flight_day"
+FLIGHT_PARTITIONS = (FLIGHT_DAY,)
+
+
+def by_day(flights: DataFrame) -> DataFrame:
+    """Add the partition key of flight tables: ``d`` and the schedule date text, or ``none`` for a NULL date.
+
+    A partition value cannot hold an empty text; the prefix keeps it apart from NULL.
+    """
+    return flights.withColumn(FLIGHT_DAY, F.coalesce(F.concat(F.lit("d"), F.col("scheduleDate")), F.lit("none")))
+
+
 class SchemaConflict(ValueError):
     """A batch changes the type of a column the table already has."""
 
