@@ -1,11 +1,16 @@
-"""Rule counts per text and a hashed n-gram verdict, on Spark functions only.
+"""Rule counts per text and an n-gram verdict, on Spark functions only.
 
-The verdict compares two multinomials over hashed words and word pairs: that of
-the trusted texts and that of the whole corpus. A text's score is the mean
+The verdict compares two multinomials over words and word pairs: that of the
+trusted texts and that of the whole corpus. A text's score is the mean
 log-likelihood ratio of its n-grams; a text that reads much more like the rest
 of the corpus than like the trusted part is dropped. Both multinomials count
 every text.
 
+Every n-gram has a count of its own, keyed by its 64-bit hash, in a table that
+grows with the corpus and is joined back to the texts' n-grams. N-grams that
+occur once are left out of it: what is not found there occurs once. The few most
+frequent ones are joined by broadcast, so no task gets all rows of a common word.
+
 Trusted is a text without signs of junk: see ``looks_trusted``. Null and empty
 texts have no words and fail the base rules.
 """
@@ -14,14 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-#: Buckets that words and word pairs are hashed to.
-BUCKETS = 1 << 14
-#: Mean log-likelihood ratio under which a text is dropped.
-LEAST_RATIO = -0.15
+from runway.session import ensure_checkpoint_dir, run_location
+
+#: An n-gram is frequent if it makes up one in so many of all; there are no more than that.
+FREQUENT = 50_000
+#: Mean log-likelihood ratio under which a text is dropped. Good texts lie above -0.1, texts of symbol junk below -0.7.
+LEAST_RATIO = -0.3
 #: Words in a window whose repeats are counted.
 WINDOW = 5
 
@@ -38,10 +44,9 @@ def text_words(text: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbours."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    return bound(single, lambda s: F.concat(s, F.zip_with(s, F.slice(s, 2, F.greatest(F.size(s) - 1, F.lit(0))), lambda a, b: F.pmod(
-        F.coalesce(b, F.lit(-1)) * 7919 + a * 31 + 17, F.lit(BUCKETS)).cast("int"))))
+    """Hashes of all words and of all pairs of neighbours."""
+    pairs = lambda s, n: F.zip_with(F.slice(s, 1, n), F.slice(s, 2, n), lambda a, b: F.xxhash64(a, b))
+    return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda s: F.concat(s, pairs(s, F.greatest(F.size(s) - 1, F.lit(0)))))
 
 
 def _repeated(words: Column) -> Column:
@@ -66,7 +71,7 @@ def _repeated(words: Column) -> Column:
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
-    """Add the struct ``rules`` with the counts of each text and its n-gram buckets."""
+    """Add the struct ``rules`` with the counts of each text."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     repeated_lines = bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
@@ -75,8 +80,7 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         repeated_lines.cast("long").alias("n_dup_lines"),
-        _repeated(w).cast("long").alias("n_repeat_words"),
-        _grams(w).alias("grams"))))
+        _repeated(w).cast("long").alias("n_repeat_words"))))
 
 
 def looks_trusted(text: Column, words: Column) -> Column:
@@ -87,24 +91,33 @@ def looks_trusted(text: Column, words: Column) -> Column:
     return (n >= 10) & (marks * 50 <= n) & (capitals * 5 <= F.length(text)) & (F.size(F.array_distinct(words)) * 4 >= n)
 
 
-def ngram_ratios(docs: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every bucket, trusted texts against all texts."""
+def ngram_ratios(docs: DataFrame) -> DataFrame:
+    """Per distinct text with words: ``text_key`` (its hash) and ``ratio``, the mean log-likelihood ratio of its n-grams."""
     parts = bound(text_words(F.col("text")), lambda w: F.struct(
-        F.coalesce(looks_trusted(F.col("text"), w), F.lit(False)).alias("trusted"), _grams(w).alias("grams")))
-    grams = docs.select(parts.alias("p")).select(F.col("p.trusted").cast("int").alias("trusted"), F.explode("p.grams").alias("gram"))
-    counts = np.ones((2, BUCKETS))
-    for r in grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("t")).collect():
-        counts[:, r.gram] += r.t, r.n
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(shares[0] / shares[1]).round(4).tolist()
+        F.coalesce(looks_trusted(F.col("text"), w), F.lit(False)).cast("int").alias("trusted"), _grams(w).alias("grams")))
+    grams = docs.select(F.xxhash64("text").alias("text_key"), parts.alias("p")).select(
+        "text_key", "p.trusted", F.explode("p.grams").alias("gram"))
+    total = Observation()
+    stored = run_location(docs.sparkSession, "ngram-counts")
+    grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("t")).observe(
+        total, F.count("*").alias("distinct"), F.sum("n").alias("n"), F.sum("t").alias("t")).where("n > 1").write.parquet(stored)
+    distinct, n, t = (total.get[k] or 0 for k in ("distinct", "n", "t"))
+    # Both multinomials count every n-gram once more than it occurs.
+    ratio = F.log((F.coalesce("t", "trusted") + 1) / (F.coalesce("n", F.lit(1)) + 1) * F.lit((n + distinct) / max(1, t + distinct)))
+    counts = docs.sparkSession.read.parquet(stored)
+    frequent = F.col("n") * FREQUENT >= n
+    common = F.broadcast(counts.where(frequent))
+    found = grams.join(common, "gram").unionByName(
+        grams.join(common, "gram", "left_anti").join(counts.where(~frequent), "gram", "left"))
+    return found.groupBy("text_key").agg(F.avg(ratio).alias("ratio"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Add ``rules`` (counts), ``ratio`` (mean log-likelihood ratio), ``base_failed`` and ``kept`` to every document."""
-    ratios = F.split(F.lit(",".join(map(str, ngram_ratios(docs.select("text"))))), ",").cast("array<double>")
-    judged = rule_counts(docs)
-    total = F.aggregate("rules.grams", F.lit(0.0), lambda a, g: a + F.get(ratios, g))
+    ensure_checkpoint_dir(docs.sparkSession)
+    ratios = ngram_ratios(docs.select("text")).withColumnRenamed("ratio", "text_ratio").checkpoint()
+    judged = rule_counts(docs).join(ratios, F.xxhash64("text") == F.col("text_key"), "left")
     n = F.col("rules.n_words")
-    return judged.withColumn("ratio", total / F.greatest(F.size("rules.grams"), F.lit(1))).withColumn(
+    return judged.withColumn("ratio", F.coalesce("text_ratio", F.lit(0.0))).drop("text_key", "text_ratio").withColumn(
         "base_failed", (n < 10) | (F.col("rules.n_repeat_words") * 100 > n * 20)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
