@@ -4,9 +4,11 @@ Labelled pages say how often a host's pages turned out bad. Few labels say
 little, so a host's share is shrunk towards that of its registered domain, the
 domain's towards its public suffix, and the suffix's towards the whole: each
 level is a beta-binomial prior for the next, as strong as the labels show the
-level's members to be alike. A host is blocked when even the lower bound of its
-posterior share of bad pages is high. Hosts without labels take over their
-domain's share with its whole uncertainty.
+level's members to be alike, but never stronger than a few pages, so that many
+labels of a host's own always decide. However many pages a member has, it says
+only so much about the others: its weight in their prior is bounded, too. A host
+is blocked when even the lower bound of its posterior share of bad pages is high.
+Hosts without labels take over their domain's share with its whole uncertainty.
 
 A url without ``://`` and a null url have an empty host and path.
 """
@@ -23,6 +25,8 @@ from runway.session import ensure_checkpoint_dir
 
 #: Share of bad pages that the lower posterior bound must pass, and the bound's distance in standard deviations.
 MOST_BAD, DEVIATIONS = 0.5, 1.645
+#: Pages that a prior counts for at most, and that a member counts for at most in the prior of others.
+MOST_PAGES = 20
 #: Public suffixes of two labels; all others have one.
 TWO_PART_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.za", "com.cn", "co.in")
 
@@ -51,16 +55,26 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def _shrink(level: DataFrame, name: str) -> DataFrame:
     """Posterior of each row of ``level`` (``n``, ``bad``, prior mean ``prior``): adds ``share`` and ``strength``.
 
-    One strength serves the whole level, by the method of moments.
+    One strength serves the whole level, by the method of moments. Pairs of a
+    member's pages tell how alike they are; beyond those of ``MOST_PAGES`` pages,
+    more pairs add no weight.
     """
     spread = F.col("prior") * (1 - F.col("prior"))
-    excess = F.sum((F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * spread)
-    alike = level.agg(F.try_divide(excess, F.sum(F.col("n") * (F.col("n") - 1) * spread)).alias("r")).first().r
-    strength = 1 / min(0.9, max(0.001, alike if alike is not None else 0.001)) - 1
+    pairs = F.col("n") * (F.col("n") - 1)
+    weight = F.least(F.lit(1.0), F.lit(MOST_PAGES * (MOST_PAGES - 1)) / F.greatest(pairs, F.lit(1)))
+    excess = F.sum(weight * ((F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * spread))
+    alike = level.agg(F.try_divide(excess, F.sum(weight * pairs * spread)).alias("r")).first().r
+    strength = min(MOST_PAGES, 1 / min(0.9, max(1e-9, alike or 0)) - 1)
     return level.withColumn("strength", F.lit(strength)).withColumn(
         name, (F.col("prior") * strength + F.col("bad")) / (strength + F.col("n")))
 
 
+def _gather(members: DataFrame, *names: str) -> DataFrame:
+    """Labels of the next wider level; each member adds ``MOST_PAGES`` at most, in its own share of bad ones."""
+    weight = F.least(F.lit(1.0), F.lit(MOST_PAGES) / F.greatest(F.col("n"), F.lit(1)))
+    return members.groupBy(*names).agg(F.sum(F.col("n") * weight).alias("n"), F.sum(F.col("bad") * weight).alias("bad"))
+
+
 def host_reputations(outcomes: DataFrame) -> DataFrame:
     """Posterior per host from ``host`` and ``bad`` (1, 0, or null for pages without a label).
 
@@ -74,11 +88,12 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     hosts = hosts.withColumn("domain", F.when(wide, last(3)).otherwise(two)).withColumn("suffix", F.when(wide, two).otherwise(last(1)))
     ensure_checkpoint_dir(outcomes.sparkSession)
     hosts = hosts.checkpoint()
-    total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
+    domains = _gather(hosts, "domain", "suffix")
+    suffixes = _gather(domains, "suffix")
+    total = _gather(suffixes).first()
     whole = (total.bad + 1) / (total.n + 2) if total.n else 0.0
-    sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = _shrink(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(whole)), "suffix_share")
-    domains = hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", F.col("suffix_share").alias("prior")), "suffix")
+    suffixes = _shrink(suffixes.withColumn("prior", F.lit(whole)), "suffix_share")
+    domains = domains.join(suffixes.select("suffix", F.col("suffix_share").alias("prior")), "suffix")
     domains = _shrink(domains, "domain_share").select("domain", "suffix", F.col("domain_share").alias("prior"))
     found = _shrink(hosts.join(domains, ["domain", "suffix"]), "bad_share")
     deviation = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("strength") + F.col("n") + 1))

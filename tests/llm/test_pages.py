@@ -55,3 +55,13 @@ def test_url_verdicts(spark):
         ("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("a.net", "/es/", "net/es/", "block"), ("a.net", "/en/", None, "allow"),
         ("b.com", "", None, "allow"), ("bad.org", "/1", None, "block"), ("good.org", "/1", None, "allow")]
     assert url_reputation.judge_urls(pages, outcomes.limit(0), rules).count() == len(urls)
+
+
+def test_a_hot_host_does_not_decide_on_others(spark):
+    ordinary = [(f"http://site{k}.org/1", int(i < 7)) for k in range(40) for i in range(50)]
+    wanted = {"hot.org": "allow", "bad.org": "block", "site1.org": "allow", "new.org": "allow", "new.site1.org": "allow", "new.fr": "allow"}
+    pages = spark.createDataFrame([(f"http://{host}/1",) for host in wanted], "url string")
+    for n_bad in (700, 5000):
+        seen = [*ordinary, *[("http://bad.org/1", 1)] * 100, *[("http://hot.org/1", int(i < n_bad)) for i in range(5000)], *[(f"http://{h}/1", None) for h in wanted]]
+        judged = url_reputation.judge_urls(pages, spark.createDataFrame(seen, "url string, bad int"), ())
+        assert {r.host: r.verdict for r in judged.collect()} == wanted | {"hot.org": "block" if n_bad == 5000 else "allow"}
