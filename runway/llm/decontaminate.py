@@ -3,7 +3,8 @@
 The benchmark's word windows are hashed into a set that every task holds. Tasks
 scan the windows of whole texts against it, compare the words of each hit, and
 report which words are covered. A benchmark of more than ``BLOCK_WORDS`` words
-is searched in several passes, each with a set of bounded size.
+is searched in several passes, each with a set of bounded size; a pass is stored
+before the next one's set is built, so that one set is held at a time.
 
 Words are runs of letters and digits, A-Z lower-cased. A window is ``window``
 consecutive words of an item; a shorter item is one window, an item without
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.words import PUNCTUATION, Words, find_words, slices, text_bytes
+from runway.session import ensure_checkpoint_dir
 
 #: Benchmark words that one pass holds in memory.
 BLOCK_WORDS = 4_000_000
@@ -78,10 +80,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     out = docs.drop("leak_n_words", "leak_words", "leak_items").select(
         "*", F.lit(0).cast("long").alias("leak_n_words"), F.lit(None).cast("array<int>").alias("leak_words"),
         F.lit(None).cast("array<string>").alias("leak_items"))
+    ensure_checkpoint_dir(docs.sparkSession)
     for k in range(blocks):
+        if k:
+            out = out.checkpoint()
         held = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == k).collect()
-        sets = window_sets([r.text for r in held], [r.name for r in held], window)
-        out = out.mapInArrow(_scanner(sets), out.schema)
+        out = out.mapInArrow(_scanner(window_sets([r.text for r in held], [r.name for r in held], window)), out.schema)
     return out
 
 
