@@ -6,10 +6,10 @@ log-likelihood ratio of its n-grams; a text that reads much more like the rest
 of the corpus than like the trusted part is dropped. Both multinomials count
 every text.
 
-Every n-gram has a count of its own, keyed by its 64-bit hash, in a table that
-grows with the corpus and is joined back to the texts' n-grams. N-grams that
-occur once are left out of it: what is not found there occurs once. The few most
-frequent ones are joined by broadcast, so no task gets all rows of a common word.
+N-grams are counted by hash in a table of slots. The table has a million slots
+at least and doubles whenever the corpus grows fourfold, about as vocabularies
+do, up to the size that every task can hold (``MOST_SLOTS``). Its ratios are
+broadcast in packed runs, so only counts are shuffled, never a text's n-grams.
 
 Trusted is a text without signs of junk: see ``looks_trusted``. Null and empty
 texts have no words and fail the base rules.
@@ -19,13 +19,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.session import ensure_checkpoint_dir, run_location
+from runway.session import ensure_checkpoint_dir
 
-#: An n-gram is frequent if it makes up one in so many of all; there are no more than that.
-FREQUENT = 50_000
+#: Slots for n-gram counts: the least and the most, both powers of two. A slot takes four bytes of each executor.
+LEAST_SLOTS, MOST_SLOTS = 1 << 20, 1 << 24
+#: Slots whose ratios are packed into one row.
+RUN = 4096
+#: Characters of text up to which the least number of slots serves.
+SMALL_CORPUS = 1 << 30
 #: Mean log-likelihood ratio under which a text is dropped. Good texts lie above -0.1, texts of symbol junk below -0.7.
 LEAST_RATIO = -0.3
 #: Words in a window whose repeats are counted.
@@ -91,32 +95,53 @@ def looks_trusted(text: Column, words: Column) -> Column:
     return (n >= 10) & (marks * 50 <= n) & (capitals * 5 <= F.length(text)) & (F.size(F.array_distinct(words)) * 4 >= n)
 
 
-def ngram_ratios(docs: DataFrame) -> DataFrame:
-    """Per distinct text with words: ``text_key`` (its hash) and ``ratio``, the mean log-likelihood ratio of its n-grams."""
+def slot_count(characters: int) -> int:
+    """Slots for a corpus of so many characters."""
+    slots = LEAST_SLOTS
+    while slots < MOST_SLOTS and (slots / LEAST_SLOTS) ** 2 * SMALL_CORPUS < characters:
+        slots *= 2
+    return slots
+
+
+def slot_ratios(docs: DataFrame, slots: int) -> DataFrame:
+    """Log-likelihood ratio, trusted texts to all texts, of the n-grams of every slot, packed by ``run`` of slots."""
     parts = bound(text_words(F.col("text")), lambda w: F.struct(
         F.coalesce(looks_trusted(F.col("text"), w), F.lit(False)).cast("int").alias("trusted"), _grams(w).alias("grams")))
-    grams = docs.select(F.xxhash64("text").alias("text_key"), parts.alias("p")).select(
-        "text_key", "p.trusted", F.explode("p.grams").alias("gram"))
-    total = Observation()
-    stored = run_location(docs.sparkSession, "ngram-counts")
-    grams.groupBy("gram").agg(F.count("*").alias("n"), F.sum("trusted").alias("t")).observe(
-        total, F.count("*").alias("distinct"), F.sum("n").alias("n"), F.sum("t").alias("t")).where("n > 1").write.parquet(stored)
-    distinct, n, t = (total.get[k] or 0 for k in ("distinct", "n", "t"))
-    # Both multinomials count every n-gram once more than it occurs.
-    ratio = F.log((F.coalesce("t", "trusted") + 1) / (F.coalesce("n", F.lit(1)) + 1) * F.lit((n + distinct) / max(1, t + distinct)))
-    counts = docs.sparkSession.read.parquet(stored)
-    frequent = F.col("n") * FREQUENT >= n
-    common = F.broadcast(counts.where(frequent))
-    found = grams.join(common, "gram").unionByName(
-        grams.join(common, "gram", "left_anti").join(counts.where(~frequent), "gram", "left"))
-    return found.groupBy("text_key").agg(F.avg(ratio).alias("ratio"))
+    grams = docs.select(parts.alias("p")).select("p.trusted", F.explode("p.grams").alias("gram"))
+    counts = grams.groupBy(_slot(slots).alias("slot")).agg(F.count("*").alias("n"), F.sum("trusted").alias("t")).checkpoint()
+    n, t = (x or 0 for x in counts.agg(F.sum("n"), F.sum("t")).first())
+    # Both multinomials count every slot once more than it occurs.
+    ratio = F.log((F.coalesce("t", F.lit(0)) + 1) / (F.coalesce("n", F.lit(0)) + 1) * F.lit((n + slots) / (t + slots)))
+    every = docs.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot")).join(counts, "slot", "left")
+    return every.groupBy(F.shiftright("slot", RUN.bit_length() - 1).alias("run")).agg(
+        F.sort_array(F.collect_list(F.struct("slot", ratio.cast("float").alias("ratio"))))["ratio"].alias("ratios"))
+
+
+def _slot(slots: int) -> Column:
+    return F.pmod("gram", F.lit(slots)).cast("int")
+
+
+def mean_ratios(docs: DataFrame) -> DataFrame:
+    """``text_key`` and ``text_ratio``, the mean log-likelihood ratio of the text's n-grams, of every document with words."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    slots = slot_count(docs.agg(F.sum(F.length("text"))).first()[0] or 0)
+    runs = F.broadcast(slot_ratios(docs, slots).checkpoint())
+    # The key is made before the n-grams are exploded, once per text.
+    keyed = docs.select(text_key(), _grams(text_words(F.col("text"))).alias("grams"))
+    grams = keyed.select("text_key", F.explode("grams").alias("gram")).withColumn("slot", _slot(slots))
+    found = grams.join(runs, F.shiftright("slot", RUN.bit_length() - 1) == F.col("run"))
+    return found.groupBy("text_key").agg(F.avg(F.get("ratios", F.col("slot").bitwiseAND(RUN - 1))).alias("text_ratio"))
+
+
+def text_key() -> Column:
+    """Key that copies of a text under other ids do not share, so that no task gets all of them."""
+    return F.xxhash64("doc_id", "text").alias("text_key")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Add ``rules`` (counts), ``ratio`` (mean log-likelihood ratio), ``base_failed`` and ``kept`` to every document."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    ratios = ngram_ratios(docs.select("text")).withColumnRenamed("ratio", "text_ratio").checkpoint()
-    judged = rule_counts(docs).join(ratios, F.xxhash64("text") == F.col("text_key"), "left")
+    ratios = mean_ratios(docs.select("doc_id", "text"))
+    judged = rule_counts(docs).join(ratios, text_key() == F.col("text_key"), "left")
     n = F.col("rules.n_words")
     return judged.withColumn("ratio", F.coalesce("text_ratio", F.lit(0.0))).drop("text_key", "text_ratio").withColumn(
         "base_failed", (n < 10) | (F.col("rules.n_repeat_words") * 100 > n * 20)).withColumn(
