@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import (bpe_lexicon, decontaminate, jaccard_join, main_text, quality_classifier, quality_rules, secret_scan, token_blocks,
-                        url_reputation, warc)
+from runway.llm import (bpe_lexicon, decontaminate, filter_audit, jaccard_join, main_text, merkle_manifest, quality_classifier, quality_rules, secret_scan,
+                        simhash_index, token_blocks, url_reputation, warc)
 from runway.session import read_table, run_location
 
 
@@ -126,3 +126,36 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     found = main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove per source in each of their 120 orders.
+
+    A: under 200 words; B: under half of the words differ; C: over 2 percent
+    capitals; D: symbols; E: a smaller id has the same text.
+    """
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return filter_audit.audit_filters(filter_audit.failure_counts(docs, labels, F.col("source")), "ABCDE")
+
+
+def tamper_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether each still verifies.
+
+    Every second document, by a checksum of its id, is checked with the line
+    breaks of its text deleted, so those that had any must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    seen = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf, seen_leaf = (merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+                       for text in (F.col("text"), seen))
+    found = merkle_manifest.build_manifest(docs, F.col("source"), F.col("doc_id"), leaf, [F.col("doc_id"), seen_leaf.alias("seen_leaf")])
+    folded = found.withColumn("folded_root", merkle_manifest.fold(F.col("seen_leaf"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their fingerprint and the group that fingerprints of at most three other bits link them to."""
+    found = simhash_index.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
