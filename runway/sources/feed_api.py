@@ -1,26 +1,16 @@
-"""The feed API as a partitioned Spark source.
-
-``spark.read.format("flightfeed")`` fetches pages of the feed's endpoints on
-the executors, one input partition per (endpoint, page). Each row is one
-fetch: endpoint, page, fetched_at, http_status, body, error. A failed request
-gives a row with its status (or NULL) and the error text and never fails the
-read, so a bad page loses only itself. Pages should be landed (written out)
-before they are transformed, because a retried task fetches again.
-
-Options:
-
-- ``endpoints``: comma-separated endpoint names (default all four);
-- ``pages``: a page number or range ``first-last`` (default ``0``);
-- ``transport``: ``http`` (default) or ``files``, which replays bodies stored
-  as ``<root>/<endpoint>/<page>.json``;
-- ``base_url`` for http, ``root`` for files;
-- ``timeout`` seconds and ``retries`` for http;
-- ``pages_per_partition``: pages one task fetches in turn (default 1); larger
-  values mean fewer concurrent requests against a rate-limited API;
-- ``id_env`` / ``key_env``: names of the environment variables holding the
-  API credentials on the executors (credentials never travel as options).
-
-Register once per session with ``register(spark)``.
+"""Fetch pages of the flight feed on the executors and land every reply.
+
+A cycle starts from a table of requests: ``page_uid``, ``endpoint`` and
+``page``. The requests are spread over tasks by endpoint and page range, each
+task asks a transport for its pages in turn, and every reply becomes one row,
+failed ones included. A request keeps its ``page_uid`` however often a lost
+task is run again, and Spark commits one attempt of each task only, so a
+request leaves one landed row.
+
+``HttpTransport`` asks the live feed. ``RecordedTransport`` replays replies that
+travel with the requests, for runs without a network. Credentials come from
+environment variables of the executors; they are sent as headers and appear in
+no row, option or message.
 """
 
 from __future__ import annotations
@@ -30,117 +20,104 @@ import os
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-ALL_ENDPOINTS = ("flights", "aircrafttypes", "airlines", "destinations")
-PAGE_SCHEMA = "endpoint string, page int, fetched_at timestamp, http_status int, body string, error string"
-
-
-class PagePartition(InputPartition):
-    """One input partition: an endpoint and the pages one task fetches."""
-    def __init__(self, endpoint: str, pages: list[int]):
-        super().__init__((endpoint, tuple(pages)))
-        self.endpoint = endpoint
-        self.pages = pages
-
-
-def parse_pages(spec: str) -> list[int]:
-    """``"3"`` -> [3]; ``"0-4"`` -> [0, 1, 2, 3, 4]."""
-    if "-" in spec:
-        first, last = (int(x) for x in spec.split("-", 1))
-        return list(range(first, last + 1))
-    return [int(spec)]
-
-
-class FeedPageReader(DataSourceReader):
-    """Plans one partition per endpoint and page group and fetches them on executors."""
-    def __init__(self, options: dict):
-        self.options = options
-
-    def partitions(self):
-        endpoints = [e.strip() for e in self.options.get("endpoints", ",".join(ALL_ENDPOINTS)).split(",") if e.strip()]
-        pages = parse_pages(self.options.get("pages", "0"))
-        size = max(1, int(self.options.get("pages_per_partition", "1")))
-        return [PagePartition(e, pages[i:i + size]) for e in endpoints for i in range(0, len(pages), size)]
-
-    def read(self, partition: PagePartition):
-        for page in partition.pages:
-            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            if self.options.get("transport", "http") == "files":
-                status, body, error = _replay(self.options["root"], partition.endpoint, page)
-            else:
-                status, body, error = _fetch(self.options, partition.endpoint, page)
-            yield (partition.endpoint, page, fetched_at, status, body, error)
-
-
-def _replay(root: str, endpoint: str, page: int):
-    path = os.path.join(root, endpoint, f"{page}.json")
-    try:
-        with open(path, encoding="utf-8") as fh:
-            return 200, fh.read(), None
-    except FileNotFoundError:
-        return 404, None, f"no stored page {endpoint}/{page}"
-
-
-def _fetch(options: dict, endpoint: str, page: int):
-    base = options.get("base_url", "").rstrip("/")
-    url = f"{base}/{endpoint}?page={page}"
-    headers = {"Accept": "application/json", "ResourceVersion": "v4"}
-    app_id = os.environ.get(options.get("id_env", "FLIGHT_API_ID"))
-    app_key = os.environ.get(options.get("key_env", "FLIGHT_API_KEY"))
-    if app_id and app_key:
-        headers.update({"app_id": app_id, "app_key": app_key})
-    timeout = float(options.get("timeout", "30"))
-    retries = int(options.get("retries", "3"))
-    error = None
-    for attempt in range(retries + 1):
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runway.schemas import ENDPOINTS
+
+REPLY_SCHEMA = "page_uid long, endpoint string, page int, fetched_at timestamp, http_status int, body string, error string"
+_REPLY_ARROW = pa.schema([("page_uid", pa.int64()), ("endpoint", pa.string()), ("page", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")),
+                          ("http_status", pa.int32()), ("body", pa.string()), ("error", pa.string())])
+#: Statuses after which a request is worth repeating.
+RETRY_STATUSES = (429, 500, 502, 503, 504)
+
+
+class Reply(NamedTuple):
+    """What came back for one request; ``error`` is None for status 200 only."""
+
+    fetched_at: dt.datetime
+    http_status: int | None
+    body: str | None
+    error: str | None
+
+
+class Transport(Protocol):
+    """Answers requests inside tasks. ``request`` holds the request's columns."""
+
+    def fetch(self, request: dict) -> Reply: ...
+
+
+def _error(status: int | None, text: str = "") -> str | None:
+    return None if status == 200 else text or f"HTTP status {status}"
+
+
+@dataclass(frozen=True)
+class HttpTransport:
+    """Asks the live feed; repeats failed requests with growing pauses."""
+
+    base_url: str
+    version: str = "v4"
+    id_env: str = "FLIGHT_API_ID"
+    key_env: str = "FLIGHT_API_KEY"
+    timeout: float = 30.0
+    retries: int = 3
+    pause: float = 1.0
+
+    def headers(self) -> dict[str, str]:
+        held = {"Accept": "application/json", "ResourceVersion": self.version}
+        if os.environ.get(self.id_env) and os.environ.get(self.key_env):
+            held |= {"app_id": os.environ[self.id_env], "app_key": os.environ[self.key_env]}
+        return held
+
+    def fetch(self, request: dict) -> Reply:
+        url = f"{self.base_url.rstrip('/')}/{request['endpoint']}?page={request['page']}"
+        for attempt in range(self.retries + 1):
+            status, body, error = self._ask(url)
+            if status is not None and status not in RETRY_STATUSES or attempt == self.retries:
+                break
+            time.sleep(min(self.pause * 2 ** attempt, 30))
+        return Reply(dt.datetime.now(dt.timezone.utc), status, body, error)
+
+    def _ask(self, url: str) -> tuple[int | None, str | None, str | None]:
         try:
-            with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8"), None
+            with urllib.request.urlopen(urllib.request.Request(url, headers=self.headers()), timeout=self.timeout) as reply:
+                return reply.status, reply.read().decode("utf-8", errors="replace"), _error(reply.status)
         except urllib.error.HTTPError as exc:
-            body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-            if exc.code not in (429, 500, 502, 503, 504) or attempt == retries:
-                return exc.code, body, str(exc)
-            error = str(exc)
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
-            error = str(exc)
-            if attempt == retries:
-                return None, None, error
-        time.sleep(min(2 ** attempt, 30))
-    return None, None, error
-
+            return exc.code, exc.read().decode("utf-8", errors="replace") or None, _error(exc.code)
+        except OSError as exc:
+            return None, None, f"no reply: {type(exc).__name__}"
 
-class FeedPageSource(DataSource):
-    """Pages of the flight feed, fetched in parallel on the executors."""
 
-    @classmethod
-    def name(cls) -> str:
-        return "flightfeed"
+@dataclass(frozen=True)
+class RecordedTransport:
+    """Replays the reply that each request carries in ``fetched_at``, ``http_status`` and ``body``."""
 
-    def schema(self) -> str:
-        return PAGE_SCHEMA
+    columns: tuple[str, ...] = field(default=("fetched_at", "http_status", "body"))
 
-    def reader(self, schema) -> DataSourceReader:
-        return FeedPageReader(self.options)
+    def fetch(self, request: dict) -> Reply:
+        at, status, body = (request[c] for c in self.columns)
+        return Reply(at, status, body, _error(status))
 
 
-def register(spark: SparkSession) -> None:
-    """Register the ``flightfeed`` source with the session."""
-    spark.dataSource.register(FeedPageSource)
+def plan_requests(spark: SparkSession, pages: int = 1, endpoints: tuple[str, ...] = tuple(ENDPOINTS)) -> DataFrame:
+    """Requests for the first ``pages`` pages of every endpoint, each with a new ``page_uid`` that repeated tasks keep."""
+    now = time.time_ns() // 1_000_000 << 20
+    rows = [(now + i, endpoint, page) for i, (endpoint, page) in enumerate((e, p) for e in endpoints for p in range(pages))]
+    return spark.createDataFrame(rows, "page_uid long, endpoint string, page int")
 
 
-def land_pages(fetched, landing_dir: str) -> None:
-    """Append fetched pages to the landing folder with a stable ``page_uid``.
+def fetch_pages(requests: DataFrame, transport: Transport, tasks: int = 16) -> DataFrame:
+    """One reply per request. At most ``tasks`` requests are under way at once, which a rate limit may call for."""
 
-    The uid hashes endpoint, page and fetch time, so a page fetched again is a
-    new landed page while a retried write of the same fetch is not.
-    """
-    from pyspark.sql import functions as F
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                row = {k: request[k] for k in ("page_uid", "endpoint", "page")} | transport.fetch(request)._asdict()
+                yield pa.RecordBatch.from_pylist([row], schema=_REPLY_ARROW)
 
-    landed = fetched.select(
-        F.abs(F.xxhash64("endpoint", "page", "fetched_at")).alias("page_uid"),
-        "endpoint", "page", "fetched_at", "http_status", "body",
-    )
-    landed.write.mode("append").parquet(landing_dir)
+    return requests.repartitionByRange(tasks, F.col("endpoint"), F.col("page"), F.col("page_uid")).mapInArrow(fetch, REPLY_SCHEMA)

@@ -8,11 +8,12 @@ from collections import Counter
 
 import duckdb
 
-LANDED = ("flights", "feed_pages", "airlines", "aircraft_types", "destinations")
+LANDED = ("flights", "feed_pages", "airlines", "aircraft_types", "destinations", "dimension_polls", "departure_times")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
     for t in LANDED:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
