@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 _JSON_OPTIONS = {"allowSingleQuotes": "true"}
 
 
+# A quoted string with its escapes, or null. Possessive, so that long texts need no backtracking.
+_LIST_MEMBER = r""""[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|null"""
+
+
 def list_text(text: Column) -> Column:
-    """Parse a list text into ``array<string>``; unreadable text, or text after the list, gives NULL."""
-    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "v array<string>, end int", _JSON_OPTIONS)
-    return F.when(held["end"] == 1, held["v"])
+    """Parse a list text into ``array<string>``.
+
+    Unreadable text, members that are no strings, and anything after the list give NULL.
+    """
+    bare = F.regexp_replace(text, _LIST_MEMBER, "")
+    return F.from_json(F.when(bare.rlike(r"^\s*\[[\s,]*\]\s*$"), text), "array<string>", _JSON_OPTIONS)
 
 
 def object_text(text: Column, members: tuple[str, ...]) -> Column:
@@ -28,8 +35,10 @@ def object_text(text: Column, members: tuple[str, ...]) -> Column:
     word ``None`` and an object with text after it included) gives NULL for
     every member.
     """
-    ddl = ", ".join(f"`{m}` string" for m in members)
-    return F.from_json(F.when(text.rlike(r"\}\s*$"), text), ddl, _JSON_OPTIONS)
+    ddl = ", ".join(f"`{m}`: string" for m in members)
+    # Read as a list that ends in an empty object: text after the object spoils the list or makes it longer.
+    held = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{ddl}>>", _JSON_OPTIONS)
+    return F.when(F.size(held) == 2, F.get(held, F.lit(0)))
 
 
 def map_value(map_col: Column, key: str) -> Column:

@@ -6,7 +6,7 @@ shuffles and three sorts of every wide row, with a hot hour landing in one
 task), the counts come from a small profile: a partial-then-final aggregation
 whose shuffle carries only per-group counts. The profile gets its airport and
 daily maxima from windows over its own few rows and is joined back to every
-row, broadcast when its checked size allows.
+row, broadcast by Spark when it is small.
 """
 
 from __future__ import annotations
@@ -52,13 +52,16 @@ def congestion_profile(rows: DataFrame) -> DataFrame:
     return counts.withColumn("congestion_index", F.col("airport_polls") / F.max("airport_polls").over(day))
 
 
-def curate_flights(enriched: DataFrame, rules: FeedRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
+def curate_flights(enriched: DataFrame, rules: FeedRules = DEFAULT_RULES, carry: tuple[str, ...] = (),
+                   among: DataFrame | None = None) -> DataFrame:
     """The 35-column curated flights table; one row per enriched row.
 
-    ``carry`` names extra input columns to keep after the 35.
+    ``carry`` names extra input columns to keep after the 35. Congestion is
+    counted among ``among``, enriched flights that include these, if given.
     """
     base = with_row_rules(enriched, rules)
-    profile = congestion_profile(base.select(*CONGESTION_KEYS)).select(
+    counted = base if among is None else with_row_rules(among, rules)
+    profile = congestion_profile(counted.select(*CONGESTION_KEYS)).select(
         *CONGESTION_KEYS,
         F.col("airport_polls").alias("no_flights_in_airport"),
         F.col("terminal_polls").alias("no_flights_in_terminal"),

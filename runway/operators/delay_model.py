@@ -120,6 +120,16 @@ def fit_delay_model(train: DataFrame, exact: bool = False, rules: FeedRules = DE
     return Pipeline(stages=feature_stages(rules) + [classifier(exact)]).fit(train)
 
 
+def store_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline with its category indexes and load it again.
+
+    The loaded model scores as the fitted one does and needs nothing of the
+    session that fitted it.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def assemble_features(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply only the fitted indexers and assembler."""
     out = df

@@ -1,7 +1,7 @@
 """Raw -> enriched: flight cleaning and destination cleaning.
 
 Every rule is a row-local projection, so enrichment plans as a single scan and
-projection with no shuffle and stays inside whole-stage code generation.
+projection with no shuffle.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ def flight_rule_columns(raw: DataFrame, rules: FeedRules = DEFAULT_RULES) -> Dat
 def enrich_flights(raw: DataFrame, rules: FeedRules = DEFAULT_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """The 27-column enriched flights table; one row per raw row.
 
-    ``carry`` may name ``raw_lastUpdatedAt``, ``last_stop`` and ``belts`` (the
-    parsed belt list), appended after the 27 columns for stages that need them.
+    ``carry`` may name ``raw_lastUpdatedAt``, ``last_stop``, ``belts`` (the
+    parsed belt list) and further columns of ``raw``, appended after the 27
+    columns for stages that need them.
     """
     df = flight_rule_columns(raw, rules)
     states, direction = F.col("_states"), F.col("flightDirection")
@@ -62,7 +63,7 @@ def enrich_flights(raw: DataFrame, rules: FeedRules = DEFAULT_RULES, carry: tupl
         BELTS: R.belt_list(F.col("baggageClaim")),
     }
     out = [fields[c].alias(c) if c in fields else F.col(c) for c in ENRICHED_FLIGHT_COLUMNS]
-    out += [extra[c].alias(c) for c in carry]
+    out += [extra.get(c, F.col(c)).alias(c) for c in carry]
     return df.select(*out)
 
 

@@ -267,8 +267,7 @@ def _dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 
 def flight_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airline name, aircraft description and destination attributes of every curated poll."""
-    curated = curated_flights(spark, tables_dir, (LAST_STOP,))
-    joined = DIM.star_join(curated, *_dims(spark, tables_dir))
+    joined = DIM.star_join(enriched_flights(spark, tables_dir, (LAST_STOP,)), *_dims(spark, tables_dir))
     return joined.select("id", "lastUpdatedAt", "airline_name", "aircraft_description",
                          "destination_country", "destination_english")
 
@@ -280,8 +279,7 @@ def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated polls and flights whose airline, aircraft type or destination is unknown."""
-    curated = curated_flights(spark, tables_dir, (LAST_STOP,))
-    return DIM.unmatched_references(curated, *_dims(spark, tables_dir))
+    return DIM.unmatched_references(enriched_flights(spark, tables_dir, (LAST_STOP,)), *_dims(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- history
@@ -291,7 +289,7 @@ def poll_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_flights(spark, tables_dir)
     lake = fresh_lake(spark, "poll-dedup")
     history = V.dedupe_history(raw)
-    overwrite_table(spark, history, lake.table("raw", "flights_deduplicated"), ("scheduleDate",))
+    overwrite_table(spark, TB.by_day(history), lake.table("raw", "flights_deduplicated"), TB.FLIGHT_PARTITIONS)
     return spark.table(lake.table("raw", "flights_deduplicated")).select("id", "lastUpdatedAt", "copies")
 
 
@@ -444,7 +442,7 @@ def _hash_model(spark: SparkSession, tables_dir: str, exact: bool = True):
     ensure_checkpoint_dir(spark)
     eligible = _eligible(spark, tables_dir).select("id", "lastUpdatedAt", M.LABEL, *M.NUMERIC_FEATURES, *M.CATEGORICAL_FEATURES).checkpoint()
     train, test = M.hash_split(eligible)
-    return M.fit_delay_model(M.finite_features(train), exact=exact), test
+    return M.store_model(M.fit_delay_model(M.finite_features(train), exact=exact), run_location(spark, "delay-model")), test
 
 
 def _coefficient_frame(spark: SparkSession, model, rows: DataFrame) -> DataFrame:
@@ -458,8 +456,8 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the full pipeline on the hash training split with default settings;
-    returns its intercept and coefficients."""
+    """Fit the full pipeline on the hash training split with default settings and save it;
+    returns the saved model's intercept and coefficients."""
     model, test = _hash_model(spark, tables_dir, exact=False)
     return _coefficient_frame(spark, model, test)
 
@@ -482,7 +480,9 @@ def score_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _baseline_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, test = M.hash_split(_eligible(spark, tables_dir))
-    return M.stand_in_scores(test)
+    # The ROC area needs several passes over these few columns.
+    ensure_checkpoint_dir(spark)
+    return M.stand_in_scores(test).select(M.LABEL, "score", "prediction").checkpoint()
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,21 +511,35 @@ def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline metrics row, written as the insights metrics table."""
-    test = _baseline_test_rows(spark, tables_dir).select(M.LABEL, "score", "prediction").cache()
+    test = _baseline_test_rows(spark, tables_dir)
     auc = M.roc_auc(test, "score", num_bins=0)
     counts = M.accuracy_from_counts(M.confusion_counts(test))
     metrics = counts.select("model_accuracy", F.lit(auc).cast("double").alias("ML_auc"),
                             "true_positive", "true_negative", "false_positive", "false_negative")
     lake = fresh_lake(spark, "metrics-row")
     overwrite_table(spark, metrics, lake.table("insights", MOD.METRICS))
-    test.unpersist()
     return spark.table(lake.table("insights", MOD.METRICS))
 
 
 def delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, evaluate and publish the delay model; returns the metrics row."""
     lake = fresh_lake(spark, "delay-model")
-    return MOD.delay_model_training(spark, lake, curated=curated_flights(spark, tables_dir))
+    overwrite_table(spark, curated_flights(spark, tables_dir), lake.table("curated", "flights_curated"))
+    return MOD.delay_model_training(spark, lake)
+
+
+def predict_new_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the delay model on the flight history and save it; then load it to score flight records of landed pages.
+
+    The new records' congestion counts cover the history and the new records together.
+    """
+    lake = fresh_lake(spark, "new-flights")
+    train, _ = M.hash_split(_eligible(spark, tables_dir))
+    M.store_model(M.fit_delay_model(M.finite_features(train), exact=True), MOD.model_path(lake))
+    keys = ("page_uid", "position")
+    new = enrich_flights(PG.ingest_endpoint(feed_pages(spark, tables_dir), "flights"), DEFAULT_RULES, keys)
+    among = enriched_flights(spark, tables_dir).unionByName(new.drop(*keys))
+    return MOD.predict_flights(spark, lake, curate_flights(new, DEFAULT_RULES, keys, among), keys)
 
 
 # ---------------------------------------------------------------- landed pages

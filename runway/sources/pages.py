@@ -43,9 +43,10 @@ def envelope_array(endpoint: Column, body_variant: Column) -> Column:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``_body`` (variant, NULL when not JSON) and ``_records`` (the envelope array)."""
-    # Wrapped, so that a body with anything after its object is no JSON either.
-    body = F.variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}"))), "$.v", "variant")
-    return pages.withColumn("_body", body).withColumn(
+    # Read as a list of the body and an end mark, so that a body with anything after its object is no JSON either.
+    whole = F.try_variant_get(F.col("_held"), "$[1]", "string") == F.lit("end")
+    return pages.withColumn("_held", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))).withColumn(
+        "_body", F.when(whole, F.variant_get(F.col("_held"), "$[0]", "variant"))).drop("_held").withColumn(
         "_records",
         F.when(
             (F.col("http_status") == F.lit(200)) & F.startswith(_json_type(F.col("_body")), F.lit("OBJECT")),
