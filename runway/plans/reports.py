@@ -38,7 +38,9 @@ from runway.schemas import ENRICHED_FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from runway.session import ensure_checkpoint_dir, pin_zone, read_table, run_location
 from runway.sources import pages as PG
 from runway.sources import tables as TB
+from runway.sources.csv_files import read_csv, write_csv
 from runway.sources.tables import Lakehouse, overwrite_table
+from runway.streaming import alerts as ALERT
 from runway.streaming import pages as STREAM
 
 RAW_COLUMNS = tuple(FLIGHTS_SCHEMA.fieldNames())
@@ -228,6 +230,14 @@ def flights_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated_flights(spark, tables_dir)
 
 
+def curated_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the curated flights as CSV files; returns the rows read back from them."""
+    curated = curated_flights(spark, tables_dir)
+    path = run_location(spark, "curated-csv")
+    write_csv(curated, path)
+    return read_csv(spark, path, curated.schema)
+
+
 # ---------------------------------------------------------------- destinations
 
 def _raw_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -679,3 +689,9 @@ def streaming_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = STREAM.StreamLayout(run_location(spark, "enrich-stream"))
     STREAM.run_to_completion([STREAM.start_enrichment(spark, f"{tables_dir}/{PAGES_TABLE}", layout)])
     return STREAM.read_sink(spark, layout, "enriched_flights").select(*ENRICHED_FLIGHT_COLUMNS)
+
+
+def late_flight_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the watch for late flights over all landed pages; returns its alerts."""
+    layout = STREAM.StreamLayout(run_location(spark, "late-flights"))
+    return ALERT.watch_late_flights(spark, tables_dir, layout, fresh_lake(spark, "late-flights"), file_glob=PAGES_TABLE)
