@@ -16,17 +16,18 @@ from __future__ import annotations
 
 import tempfile
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from runway.llm.pieces import WORDS, PieceIds, cut_pieces, split_specials, spread_ids
 from runway.llm.words import slices
+from runway.session import ensure_checkpoint_dir
 
 #: Most frequent words that the automaton holds.
 LEXICON_WORDS = 65_536
@@ -50,10 +51,17 @@ def merge_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all texts; the limit bounds what the driver receives."""
+    """The most frequent words of all texts, ``limit`` at most; words as frequent as the first one too many are left out.
+
+    How many words have each frequency tells how frequent a word must be, so only those words are sent to the driver.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("word"))
-    counts = words.groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    counts = words.groupBy("word").count().checkpoint()
+    sizes = counts.groupBy("count").agg(F.count("*").alias("words"))
+    least = sizes.withColumn("up_to", F.sum("words").over(Window.orderBy(F.desc("count")))).where(F.col("up_to") <= limit).agg(
+        F.min("count")).first()[0]
+    return [] if least is None else [r.word for r in counts.where(F.col("count") >= least).select("word").collect()]
 
 
 def _minimal_automaton(words: list[str]) -> tuple[list[dict[str, int]], list[bool]]:
@@ -216,8 +224,11 @@ def build_lexicon(docs: DataFrame, vocabulary: str, limit: int = LEXICON_WORDS)
     return compile_lexicon(words, merge_pieces(Tokenizer.from_str(vocabulary), words))
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, lexicon: bytes) -> DataFrame:
-    """Add ``token_ids``, the ids of each whole text; a column of that name is replaced."""
+def encode_documents(docs: DataFrame, vocabulary: str, lexicon: bytes, use: Callable | None = None, schema: str = "") -> DataFrame:
+    """Add ``token_ids``, the ids of each whole text; a column of that name is replaced.
+
+    ``use`` may turn the encoded batches into rows of ``schema`` where they are made, which spares each task a second Python process.
+    """
     docs = docs.drop("token_ids")
     sc = docs.sparkSession.sparkContext
     shared = sc.broadcast((vocabulary, lexicon))
@@ -232,6 +243,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, lexicon: bytes) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))], [*part.schema.names, "token_ids"])
 
+    if use is not None:
+        return docs.mapInArrow(lambda batches: use(encode(batches)), schema)
     return docs.mapInArrow(encode, docs.select("*", F.lit(None).cast("array<int>").alias("token_ids")).schema)
 
 
