@@ -1,33 +1,99 @@
-"""The partitioned feed source with the file replay transport (no network).
+"""Fetching, landing and whole feed cycles on recorded replies; no request leaves the machine.
 
-The page bodies are made up for the test.
+Page bodies, the address and the credentials are made up for the test.
 """
 
+import datetime as dt
 import json
-import os
+import time
 
+import pytest
+from pyspark.sql import functions as F
+
+from runway.plans import feed, refine
+from runway.plans.ingestion import backfill_raw_tables
+from runway.session import read_table
 from runway.sources import feed_api
-from runway.sources import pages as PG
-
-
-def test_replayed_pages_bind_and_missing_pages_do_not_fail(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "replay")
-    os.makedirs(os.path.join(root, "flights"))
-    os.makedirs(os.path.join(root, "airlines"))
-    with open(os.path.join(root, "flights", "0.json"), "w") as fh:
-        json.dump({"flights": [{"id": "1", "flightNumber": 1, "lastUpdatedAt": "2024-01-02T10:00:00Z"}]}, fh)
-    with open(os.path.join(root, "airlines", "0.json"), "w") as fh:
-        json.dump({"airlines": [{"iata": "XA", "nvls": 7}]}, fh)
-    feed_api.register(spark)
-    fetched = (spark.read.format("flightfeed").option("transport", "files").option("root", root)
-               .option("endpoints", "flights,airlines").option("pages", "0-1").option("pages_per_partition", "2").load())
-    assert fetched.rdd.getNumPartitions() == 2
-    rows = sorted((r["endpoint"], r["page"], r["http_status"]) for r in fetched.collect())
-    assert rows == [("airlines", 0, 200), ("airlines", 1, 404), ("flights", 0, 200), ("flights", 1, 404)]
-    landing = os.path.join(scratch_dir, "landing")
-    feed_api.land_pages(fetched, landing)
-    landed = spark.read.parquet(landing)
-    assert landed.count() == 4
-    flights = PG.ingest_endpoint(landed, "flights").collect()
-    assert [(r["id"], r["flightNumber"]) for r in flights] == [("1", 1)]
-    assert {r["reason"] for r in PG.page_quarantine(landed).collect()} == {"http_error"}
+from runway.sources.tables import Lakehouse
+
+
+def lake_of(spark, scratch_dir, tag):
+    lake = Lakehouse.fresh(scratch_dir, tag)
+    lake.ensure_namespaces(spark)
+    return lake
+
+
+def recording(spark):
+    at = dt.datetime(2026, 3, 29, 1, 30, 0, 123456, tzinfo=dt.timezone.utc)
+    flight = {"id": "900", "flightDirection": "A", "lastUpdatedAt": "2026-03-02T10:00:00Z", "scheduleDateTime": "2026-03-02T09:00:00Z",
+              "scheduleDate": "2026-03-02"}
+    rows = [(1, "flights", 0, at, 200, json.dumps({"flights": [flight, flight]})), (2, "flights", 0, at, 429, None), (3, "airlines", 0, at, 200, "{tr"),
+            (4, "airlines", 1, at, 200, json.dumps({"airlines": [{"nvls": 7, "publicName": "New"}]})), (5, "flights", 1, at, None, None)]
+    return spark.createDataFrame(rows, "page_uid long, endpoint string, page int, fetched_at timestamp, http_status int, body string")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_every_request_leaves_its_reply(spark, scratch_dir, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        requests, lake = recording(spark), lake_of(spark, scratch_dir, f"land_{zone[:2].lower()}")
+        for _ in range(2):
+            landed = feed.land_pages(spark, lake, requests, feed_api.RecordedTransport())
+        assert landed.drop("error").exceptAll(requests).count() == 0 and landed.count() == 5
+        errors = {r.page_uid: r.error for r in landed.collect()}
+        assert errors[1] is None and errors[3] is None and errors[2] and errors[5]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_live_requests_repeat_and_keep_credentials_to_headers(monkeypatch):
+    monkeypatch.setenv("FLIGHT_API_ID", "made-up-id")
+    monkeypatch.setenv("FLIGHT_API_KEY", "made-up-key")
+    asked = []
+
+    def ask(self, url):
+        asked.append(url)
+        return (200, "{}", None) if len(asked) == 3 else (503, "busy", "HTTP status 503")
+
+    monkeypatch.setattr(feed_api.HttpTransport, "_ask", ask)
+    transport = feed_api.HttpTransport("https://feed.invalid/api/", pause=0)
+    reply = transport.fetch({"page_uid": 1, "endpoint": "flights", "page": 2})
+    assert (reply.http_status, reply.body, reply.error) == (200, "{}", None)
+    assert asked == ["https://feed.invalid/api/flights?page=2"] * 3
+    assert transport.headers() == {"Accept": "application/json", "ResourceVersion": "v4", "app_id": "made-up-id", "app_key": "made-up-key"}
+    assert "made-up" not in repr(transport) + repr(reply)
+
+
+def test_requests_cover_every_endpoint_once(spark):
+    planned = feed_api.plan_requests(spark, pages=3)
+    assert planned.count() == 12 == planned.select("page_uid").distinct().count() == planned.select("endpoint", "page").distinct().count()
+
+
+def test_broken_cycle_is_completed_by_the_next(spark, data_dir, scratch_dir, monkeypatch):
+    lake = lake_of(spark, scratch_dir, "cycle")
+    backfill_raw_tables(spark, f"{data_dir}/sf0.001", lake)
+    refine.raw_to_enriched(spark, lake)
+    refine.enriched_to_curated(spark, lake)
+    flights = read_table(spark, f"{data_dir}/sf0.001", "flights").count()
+
+    def fail(*_, **__):
+        raise RuntimeError("broken off")
+
+    # Once after the records are appended, and once after the flights are refreshed.
+    for step in ("incremental_refresh", "promote_dimensions"):
+        with monkeypatch.context() as patch:
+            patch.setattr(feed, step, fail)
+            with pytest.raises(RuntimeError):
+                feed.run_feed_cycle(spark, lake, recording(spark), feed_api.RecordedTransport())
+    done = {r.table: r[1:] for r in feed.run_feed_cycle(spark, lake, recording(spark), feed_api.RecordedTransport()).collect()}
+    assert done["flights_curated"] == (flights, 2, flights + 2, 1)
+    assert done["airlines_curated"] == (540, 1, 541, None)
+    again = feed.run_feed_cycle(spark, lake, recording(spark), feed_api.RecordedTransport()).collect()
+    assert {r.rows_added for r in again} == {0} and {r.table: r.rows for r in again} == {t: r[2] for t, r in done.items()}
+    curated = spark.table(lake.table("curated", "flights_curated")).drop("flight_day")
+    refine.raw_to_enriched(spark, lake)
+    rebuilt = refine.curate_flights(spark.table(lake.table("enriched", "flights_enriched")).select(*refine.ENRICHED_FLIGHT_COLUMNS))
+    assert curated.select(*rebuilt.columns).exceptAll(rebuilt).count() == 0
+    assert curated.where(F.col("id") == "900").count() == 2
