@@ -19,7 +19,7 @@ from runway.session import read_table, run_location
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return quality_rules.judge_quality(docs).where("kept").select(*docs.columns)
+    return quality_rules.keep_good_texts(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runway.llm.aside import bring_back, set_aside
 from runway.llm.words import PUNCTUATION, Words, find_words, slices, text_bytes
 from runway.session import ensure_checkpoint_dir
 
@@ -114,13 +115,15 @@ def _scanner(sets: dict[int, tuple]):
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that contain no benchmark window, columns unchanged."""
-    return find_leaks(docs, benchmark, window).where("coalesce(size(leak_words), 0) = 0").select(*docs.columns)
+    found = find_leaks(set_aside(docs), benchmark, window)
+    return bring_back(found.where("coalesce(size(leak_words), 0) = 0"), docs)
 
 
 def cut_leaking_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """All documents, with every covered passage cut out of ``text`` from its first to its last word."""
-    found = find_leaks(docs, benchmark, window)
-    place = docs.columns.index("text")
+    packed = set_aside(docs)
+    found = find_leaks(packed, benchmark, window)
+    place = packed.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,4 +144,4 @@ def cut_leaking_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
                 columns[place] = pa.array(texts, part.column(place).type)
                 yield pa.RecordBatch.from_arrays(columns, part.schema.names[:-3])
 
-    return found.mapInArrow(cut, docs.schema)
+    return bring_back(found.mapInArrow(cut, packed.schema), docs)

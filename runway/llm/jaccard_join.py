@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from runway.llm.aside import bring_back, set_aside
 from runway.llm.components import connected_components
 from runway.llm.words import find_words, mix, slices
 from runway.session import ensure_checkpoint_dir
@@ -328,6 +329,10 @@ def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     Rows without words are all kept. Of rows that repeat the kept id and its
     words, one stays. All columns are returned as they are.
     """
+    return bring_back(_keep_least(set_aside(docs), n, percent), docs)
+
+
+def _keep_least(docs: DataFrame, n: int, percent: int) -> DataFrame:
     found = near_duplicate_components(docs, n, percent)
     kept = found.where("set_key IS NOT NULL AND doc_id <=> component_id").select("doc_id", "set_key").distinct()
     wordless = found.where("set_key IS NULL").select("doc_id", "set_key").distinct()

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runway.llm.aside import bring_back, set_aside
 from runway.session import ensure_checkpoint_dir
 
 #: Slots for n-gram counts: the least and the most, both powers of two. A slot takes four bytes of each executor.
@@ -35,16 +36,13 @@ LEAST_RATIO = -0.3
 #: Words in a window whose repeats are counted.
 WINDOW = 5
 
-_SPACE = r"[\x20\x09-\x0D]+"
-
-
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def text_words(text: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
 def _grams(words: Column) -> Column:
@@ -140,9 +138,15 @@ def text_key() -> Column:
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Add ``rules`` (counts), ``ratio`` (mean log-likelihood ratio), ``base_failed`` and ``kept`` to every document."""
-    ratios = mean_ratios(docs.select("doc_id", "text"))
-    judged = rule_counts(docs).join(ratios, text_key() == F.col("text_key"), "left")
+    ratios = mean_ratios(docs.select("doc_id", "text")).withColumnRenamed("text_key", "ratio_key")
+    # With the key as a column of its own, texts take part in the join only if the caller wants them back.
+    judged = rule_counts(docs.withColumn("text_key", text_key())).join(ratios, F.col("text_key") == F.col("ratio_key"), "left")
     n = F.col("rules.n_words")
-    return judged.withColumn("ratio", F.coalesce("text_ratio", F.lit(0.0))).drop("text_key", "text_ratio").withColumn(
+    return judged.withColumn("ratio", F.coalesce("text_ratio", F.lit(0.0))).drop("text_key", "ratio_key", "text_ratio").withColumn(
         "base_failed", (n < 10) | (F.col("rules.n_repeat_words") * 100 > n * 20)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
+
+
+def keep_good_texts(docs: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with their own columns only."""
+    return bring_back(judge_quality(set_aside(docs)).where("kept"), docs)

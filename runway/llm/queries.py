@@ -32,12 +32,12 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     vocabulary = bpe_lexicon.read_vocabulary(tokenizer_file("word_bpe_49k.json"))
-    encoded = bpe_lexicon.encode_documents(docs, vocabulary, bpe_lexicon.build_lexicon(docs, vocabulary))
+    lexicon = bpe_lexicon.build_lexicon(docs, vocabulary)
     tokens = spark.sparkContext.broadcast(bpe_lexicon.token_texts(vocabulary))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = batch.column(1)
+            held = batch.column(2)
             offsets = held.offsets.to_numpy()
             ids = np.split(held.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]], offsets[1:-1] - offsets[0])
             texts = bpe_lexicon.decode_ids(ids, tokens.value)
@@ -47,8 +47,8 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
                  pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts])],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return bpe_lexicon.encode_documents(
+        docs, vocabulary, lexicon, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

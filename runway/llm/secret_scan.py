@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.llm.aside import bring_back, set_aside
 from runway.llm.quality_rules import bound
 
 #: Kind, pattern, group whose length counts, and its least length; in the order in which equal starts are listed.
@@ -127,7 +128,7 @@ def written_spans(spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``; other columns and texts stay as they are."""
-    found = find_secrets(docs.drop("secrets"))
+    found = find_secrets(set_aside(docs))
     text = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -137,5 +138,4 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(fresh, out).otherwise(a["out"]).alias("out"))
 
     masked = F.aggregate("secrets", start, step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(
-        *[c for c in docs.columns if c != "secrets"])
+    return bring_back(found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)), docs)
