@@ -42,7 +42,8 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def text_words(text: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    """Words between ASCII white space. Splitting at one plain character is much faster than at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "), " "), "")
 
 
 def _grams(words: Column) -> Column:
@@ -89,7 +90,7 @@ def looks_trusted(text: Column, words: Column) -> Column:
     """Ordinary prose: ten words or more, varied, hardly any symbols, mostly small letters."""
     n = F.size(words)
     marks = F.length(F.regexp_replace(text, r"[^#*$%&|<>!]+", ""))
-    capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
+    capitals = F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))
     return (n >= 10) & (marks * 50 <= n) & (capitals * 5 <= F.length(text)) & (F.size(F.array_distinct(words)) * 4 >= n)
 
 
