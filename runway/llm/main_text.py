@@ -3,9 +3,11 @@
 A page is parsed to its block elements. Known side matter (menus, forms,
 adverts, notices, comments and the like) is set aside first. Every other block
 gets a density: characters per tag, adjusted for how much of it is links. The
-block whose children's densities sum highest lies in the article. From there
-the selection grows towards the body while the surrounding block is still
-denser than the body as a whole, and to an enclosing ``article`` or ``main``.
+block whose children's densities sum highest is the core of the article; of
+equal ones it is the first in page order. From there the selection grows
+towards the body as long as the surrounding blocks stay nearly as dense, so a
+title beside the core joins it and lists of links do not. If the blocks grown
+through include ``article`` elements, the outermost of them is the article.
 
 Character references are decoded, white space in a block becomes one space, and
 blocks are joined by one space in page order. Null, empty and textless pages
@@ -36,6 +38,8 @@ SIDE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice overlay pagination popup promo related "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Share of the core's density that a block around it must have to belong to the article. Lists of links fall far below.
+LEAST_SHARE = 0.25
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDS = frozenset("article aside body div footer form html li main nav ol section table td th ul".split())
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
@@ -119,6 +123,18 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, body_links:
     return chars / tags * max(0.0, math.log(chars / max(1, link_chars) * tags / max(1, link_tags), base))
 
 
+def _article(tags: list[str], parent: list[int], density: list[float]) -> int:
+    """The block that holds the article: the one of the highest density sum, grown towards the body."""
+    sums = [0.0] * len(tags)
+    for n in range(1, len(tags)):
+        sums[parent[n]] += density[n]
+    core = max(range(len(tags)), key=sums.__getitem__)
+    grown = [core]
+    while parent[grown[-1]] >= 0 and density[parent[grown[-1]]] >= LEAST_SHARE * density[core]:
+        grown.append(parent[grown[-1]])
+    return next((n for n in reversed(grown) if tags[n] == "article"), grown[-1])
+
+
 def main_text(html: str) -> str:
     """Text of the page's article."""
     page = _Page(html)
@@ -144,20 +160,7 @@ def main_text(html: str) -> str:
                 table[parent[n]] += table[n]
     body_links = links[0] / max(1, chars[0])
     density = [0.0 if gone[n] else _density(chars[n], n_tags[n], links[n], link_tags[n], body_links) for n in range(count)]
-    sums = [0.0] * count
-    for n in range(1, count):
-        sums[parent[n]] += density[n]
-    best = max(range(count), key=sums.__getitem__)
-    path = [best]
-    while parent[path[-1]] >= 0:
-        path.append(parent[path[-1]])
-    least = min((density[n] for n in path if tags[n] in ("html", "body")), default=0.0)
-    top = best
-    for n in path[1:]:
-        if tags[n] in ("html", "body") or density[n] < least:
-            break
-        top = n
-    top = next((n for n in reversed(path) if tags[n] in ("article", "main")), top)
+    top = _article(tags, parent, density)
     chosen = [False] * count
     chosen[top] = True
     for n in range(top + 1, count):

@@ -2,6 +2,7 @@
 
 import hashlib
 
+from runway.llm import main_text as extraction
 from runway.llm import url_reputation, warc
 from runway.llm.main_text import extract_main_text, main_text
 
@@ -17,6 +18,41 @@ def test_main_text():
     assert [main_text(t) for t in ("", "<", "<script>var t='</p>'</script>", "</p></div>")] == ["", "<", "", ""]
 
 
+LONG = "The council has agreed to rebuild the old bridge over the river before winter. " * 8
+LINKS = "".join(f'<li><a href="/{i}">Story {i}</a></li>' for i in range(30))
+TEASERS = "".join(f"<p>Teaser {i}</p>" for i in range(9))
+PAGES = {
+    # No article markup: a list of links has the most blocks, the article the most text.
+    f"<body><div><ul>{LINKS}</ul></div><div><h1>Bridge</h1><div><p>{LONG}</p><p>{LONG}</p></div></div></body>": f"Bridge {LONG}{LONG}",
+    # Several articles: short teasers before and after the one that the page is about.
+    f"<main><article>{TEASERS}</article><article><h2>Bridge</h2><section><p>{LONG}</p><p>End.</p></section></article><article>{TEASERS}</article></main>":
+        f"Bridge {LONG}End.",
+    # Links within the text do not lower it below a list of links.
+    f'<body><table><tr><td>{LINKS}</td></tr></table><div><p>{LONG}<a href="/a">More</a></p><p>{LONG}</p></div></body>': f"{LONG}More {LONG}",
+}
+
+
+def test_density_finds_the_article(monkeypatch):
+    wanted = [" ".join(t.split()) for t in PAGES.values()]
+    assert [extraction.main_text(h) for h in PAGES] == wanted
+    monkeypatch.setattr(extraction, "_density", lambda *_: 1.0)
+    assert all(extraction.main_text(h) != t for h, t in zip(PAGES, wanted))
+
+
+def test_equal_blocks_give_the_first():
+    first, second = ("".join(f"<p>{name} {i} {'x' * 50}</p>" for i in range(4)) for name in ("one", "two"))
+    assert main_text(f"<main><article>{first}</article><article>{second}</article></main>") == " ".join(f"one {i} {'x' * 50}" for i in range(4))
+
+
+def test_very_long_page():
+    words = "word " * 200_000
+    assert main_text(f"<body><ul>{LINKS}</ul><div><p>{words}</p><p>{words}</p></div>") == (words + words).strip()
+
+
+def test_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_main_text_column(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>new text</p>", "old")], "page_id long, html string, text string")
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == ["", "new text"]
