@@ -1,10 +1,11 @@
 """Find secrets in whole texts, on Spark functions only.
 
 Three patterns find assigned secrets, access keys and long hexadecimal strings.
-Beside them, two character Markov models judge every other long token: one
-knows random strings, one ordinary identifiers. A token whose characters follow
-each other more like the former, by the mean log-likelihood ratio, is a secret
-of kind ``random``.
+Beside them, two character Markov models judge every other token of at least 16
+characters: one knows random strings, one ordinary identifiers. A token whose
+characters follow each other more like the former, by the log-likelihood ratio,
+is a secret of kind ``random``. The ratio must be high both per character and
+in all, so a short token needs clearer evidence than a long one.
 
 Positions count code points and exclude the end. Matches of one kind never
 overlap; the model adds no span that touches a pattern's. Null texts are empty.
@@ -25,10 +26,11 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-#: Tokens that the models judge: long, with letters and digits.
-TOKEN = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
-#: Mean log-likelihood ratio from which a token counts as random.
-LEAST_RATIO = 0.8
+#: Least length of the tokens that the models judge, and their pattern.
+LEAST_LENGTH = 16
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}+"
+#: Log-likelihood ratio, per pair of characters and in all, from which a token counts as random.
+LEAST_RATIO, LEAST_SUM = 0.8, 20.0
 #: Texts that ordinary identifiers are learnt from at most, and random strings that are made.
 SAMPLE_TEXTS, SAMPLE_STRINGS = 20_000, 20_000
 #: Printable ASCII characters, and one class for all others.
@@ -49,7 +51,7 @@ def labelled_samples(docs: DataFrame, limit: int = SAMPLE_TEXTS) -> DataFrame:
     for _, pattern, _, _ in PATTERNS:
         text = F.regexp_replace(text, pattern, " ")
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    words = chosen.select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9_-]{4,}"), F.lit(0))).alias("token"), F.lit(0).alias("random"))
+    words = chosen.select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"), F.lit(0).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = spark.range(SAMPLE_STRINGS).select(F.explode(F.array(F.substring(digest, 1, 40), F.base64(F.unhex(digest)))).alias("token"), F.lit(1).alias("random"))
     return words.unionByName(made)
@@ -109,11 +111,12 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     table = F.split(F.lit(",".join(map(str, ratios or pair_ratios(labelled_samples(docs))))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*[_found(text, pattern, i, group, least) for i, (_, pattern, group, least) in enumerate(PATTERNS)])
-    tokens = _found(text, TOKEN, len(PATTERNS), 0, 20)
+    tokens = _found(text, TOKEN, len(PATTERNS), 0, LEAST_LENGTH)
 
     def random(span: Column) -> Column:
         token = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return bound(_pairs(token), lambda p: F.aggregate(p, F.lit(0.0), lambda a, k: a + F.get(table, k)) >= LEAST_RATIO * F.size(p))
+        return bound(_pairs(token), lambda p: F.aggregate(p, F.lit(0.0), lambda a, k: a + F.get(table, k))
+                     >= F.greatest(F.lit(LEAST_SUM), LEAST_RATIO * F.size(p)))
 
     apart = lambda found, span: ~F.exists(found, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
     return docs.withColumn("secrets", bound(base, lambda found: F.sort_array(
