@@ -15,6 +15,7 @@ named. Repeated items count once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from runway.llm.aside import bring_back, set_aside
 from runway.llm.words import PUNCTUATION, Words, find_words, slices, text_bytes
 from runway.session import ensure_checkpoint_dir
 
-#: Benchmark words that one pass holds in memory.
-BLOCK_WORDS = 4_000_000
+#: Benchmark words that one pass holds in memory, at about 60 bytes each.
+BLOCK_WORDS = 2_000_000
 _BITS = np.uint64(44)
 
 
@@ -34,37 +35,71 @@ def _spelled(words: Words, first: int, n: int) -> bytes:
     return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.start[first:first + n], words.end[first:first + n]))
 
 
-def window_sets(texts: list[str], names: list[str | None], window: int) -> dict[int, tuple]:
-    """By window length: a bit table, the sorted window hashes, and for each hash its words with the items' names."""
-    words = find_words(pa.array(texts, pa.string()), PUNCTUATION)
-    counts = np.bincount(words.row, minlength=len(texts))
-    out = {}
-    for n in range(1, window + 1):
-        first, found = words.runs(n)
-        if n < window:
-            short = counts[words.row[first]] == n
-            first, found = first[short], found[short]
-        if not len(first):
-            continue
-        spelled: dict[int, dict[bytes, set]] = {}
-        for at, h in zip(first.tolist(), found.tolist()):
-            spelled.setdefault(h, {}).setdefault(_spelled(words, at, n), set()).add(names[words.row[at]])
+@dataclass
+class WindowSet:
+    """Benchmark windows of one length, sorted by hash: windows of equal words form a group."""
+
+    bits: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    first: np.ndarray
+
+
+class Benchmark:
+    """The words of benchmark items and their windows, in flat arrays of about 60 bytes a word."""
+
+    def __init__(self, texts: list[str], names: list[str | None], window: int):
+        self.words, self.names, self.sets = find_words(pa.array(texts, pa.string()), PUNCTUATION), names, {}
+        counts = np.bincount(self.words.row, minlength=len(texts))
+        for n in range(1, window + 1):
+            first, found = self.words.runs(n)
+            if n < window:
+                short = counts[self.words.row[first]] == n
+                first, found = first[short], found[short]
+            if len(first):
+                self.sets[n] = self._grouped(first, found, n)
+        self.words.hash = np.zeros(0, np.uint64)
+
+    def _grouped(self, first: np.ndarray, found: np.ndarray, n: int) -> WindowSet:
+        order = np.argsort(found, kind="stable")
+        first, found = first[order], found[order]
+        new = np.append(True, found[1:] != found[:-1])
+        edges = np.append(np.flatnonzero(new), len(found))
+        for a, b in zip(edges[:-1][np.diff(edges) > 1].tolist(), edges[1:][np.diff(edges) > 1].tolist()):
+            spelled = [_spelled(self.words, at, n) for at in first[a:b].tolist()]
+            if len(set(spelled)) > 1:
+                by_words = sorted(range(b - a), key=spelled.__getitem__)
+                first[a:b] = first[a:b][by_words]
+                new[a + 1:b] = [spelled[x] != spelled[y] for x, y in zip(by_words, by_words[1:])]
         bits = np.zeros(1 << 20, bool)
         bits[(found >> _BITS).astype(np.int64)] = True
-        out[n] = bits, np.unique(found), spelled
-    return out
-
-
-def _scan(words: Words, sets: dict[int, tuple], covered: np.ndarray, items: list[set]) -> None:
+        starts = np.flatnonzero(new)
+        return WindowSet(bits, found[starts], np.append(starts, len(found)), first)
+
+    def items_with(self, n: int, spelled: bytes, group: int) -> np.ndarray | None:
+        """Rows of the items that hold these ``n`` words; ``group`` is the first one with their hash."""
+        held = self.sets[n]
+        at = group
+        while at < len(held.hashes) and held.hashes[at] == held.hashes[group]:
+            members = held.first[held.starts[at]:held.starts[at + 1]]
+            if _spelled(self.words, int(members[0]), n) == spelled:
+                return self.words.row[members]
+            at += 1
+        return None
+
+
+def _scan(words: Words, benchmark: Benchmark, covered: np.ndarray, items: list[set]) -> None:
     """Mark the words inside benchmark windows, and note the items by row."""
-    for n, (bits, hashes, spelled) in sets.items():
+    for n, held in benchmark.sets.items():
         first, found = words.runs(n)
-        maybe = np.flatnonzero(bits[(found >> _BITS).astype(np.int64)])
-        maybe = maybe[np.isin(found[maybe], hashes)]
-        for at, h in zip(first[maybe].tolist(), found[maybe].tolist()):
-            if names := spelled[h].get(_spelled(words, at, n)):
+        maybe = np.flatnonzero(held.bits[(found >> _BITS).astype(np.int64)])
+        group = np.minimum(np.searchsorted(held.hashes, found[maybe]), len(held.hashes) - 1)
+        hit = held.hashes[group] == found[maybe]
+        for at, g in zip(first[maybe[hit]].tolist(), group[hit].tolist()):
+            rows = benchmark.items_with(n, _spelled(words, at, n), g)
+            if rows is not None:
                 covered[at:at + n] = True
-                items[words.row[at]] |= names
+                items[words.row[at]].update(benchmark.names[r] for r in rows.tolist())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -86,11 +121,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
         if k:
             out = out.checkpoint()
         held = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == k).collect()
-        out = out.mapInArrow(_scanner(window_sets([r.text for r in held], [r.name for r in held], window)), out.schema)
+        out = out.mapInArrow(_scanner(Benchmark([r.text for r in held], [r.name for r in held], window)), out.schema)
     return out
 
 
-def _scanner(sets: dict[int, tuple]):
+def _scanner(benchmark: Benchmark):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -101,7 +136,7 @@ def _scanner(sets: dict[int, tuple]):
                 for i, earlier in enumerate(part.column(part.num_columns - 2).to_pylist()):
                     if earlier:
                         covered[edges[i] + np.array(earlier)] = True
-                _scan(words, sets, covered, items)
+                _scan(words, benchmark, covered, items)
                 at = np.flatnonzero(covered)
                 offsets = np.searchsorted(at, edges)
                 position = at - edges[words.row[at]]
