@@ -17,7 +17,7 @@ from runway.operators.curate import with_row_rules
 from runway.operators.enrich import RAW_LAST_UPDATED, enrich_flights
 from runway.session import pin_zone
 from runway.sources.pages import ingest_endpoint
-from runway.sources.tables import Lakehouse, overwrite_table
+from runway.sources.tables import Lakehouse, overwrite_table, table_exists
 from runway.streaming.pages import StreamLayout, page_stream, run_to_completion
 
 ALERTS = "late_flight_alerts"
@@ -43,7 +43,7 @@ def watch_late_flights(spark: SparkSession, pages_dir: str, layout: StreamLayout
 
     Every batch replaces the table by all alerts of the stream's state. A batch
     that breaks off while it writes is run again from the checkpoint, so no
-    alert can be lost between the two.
+    alert can be lost between the two. Before any page has landed the table is empty.
     """
     pin_zone(spark, rules.zone)
     lake.ensure_namespaces(spark)
@@ -55,5 +55,7 @@ def watch_late_flights(spark: SparkSession, pages_dir: str, layout: StreamLayout
     alerts = late_flights(page_stream(spark, pages_dir, max_files_per_trigger, file_glob), rules)
     writer = alerts.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", layout.checkpoint("late-flights"))
     run_to_completion([writer.trigger(availableNow=True).start()])
+    if not table_exists(spark, name):
+        overwrite_table(spark, spark.createDataFrame([], alerts.schema), name)
     spark.catalog.refreshTable(name.replace("`", ""))
     return spark.table(name)

@@ -1,11 +1,13 @@
 """Dimension history from polls that land late and out of order, late flight alerts after restarts, and the saved model."""
 
+import json
 import os
 import shutil
 
 from runway.plans import modelling, reports
 from runway.plans.history import refresh_dimension_history
 from runway.plans.reports import fresh_lake
+from runway.schemas import FEED_PAGES_SCHEMA
 from runway.session import read_table
 from runway.streaming.alerts import late_flights, watch_late_flights
 from runway.streaming.pages import StreamLayout
@@ -33,6 +35,18 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, data_dir, scratch_di
     assert sorted(found.collect()) == sorted(late_flights(pages).collect()) != []
 
 
+def test_alerts_read_a_table_of_many_files(spark, scratch_dir):
+    # A page made up for the test: one flight that lands an hour late.
+    flight = {"id": "7", "flightDirection": "A", "lastUpdatedAt": "2026-03-02T10:00:00Z", "scheduleDateTime": "2026-03-02T09:00:00Z",
+              "actualLandingTime": "2026-03-02T10:00:00Z"}
+    pages = spark.createDataFrame([(1, "flights", 0, None, 200, json.dumps({"flights": [flight]})), (2, "airlines", 0, None, 429, None)], FEED_PAGES_SCHEMA)
+    pages.repartition(2).write.parquet(f"{scratch_dir}/tables/feed_pages.parquet")
+    assert [(r.id, r.delay_minutes) for r in reports.late_flight_alerts(spark, f"{scratch_dir}/tables").collect()] == [("7", 60)]
+    os.makedirs(f"{scratch_dir}/nothing-landed")
+    found = watch_late_flights(spark, f"{scratch_dir}/nothing-landed", StreamLayout(f"{scratch_dir}/stream"), fresh_lake(spark, "no-alerts"))
+    assert found.columns == ["id", "late_since", "delay_minutes"] and found.count() == 0
+
+
 def test_saved_model_scores_new_records(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     found = reports.predict_new_flights(spark, folder)
