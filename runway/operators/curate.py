@@ -60,7 +60,11 @@ def curate_flights(enriched: DataFrame, rules: FeedRules = DEFAULT_RULES, carry:
     counted among ``among``, enriched flights that include these, if given.
     """
     base = with_row_rules(enriched, rules)
-    counted = base if among is None else with_row_rules(among, rules)
+    return with_congestion(base, base if among is None else with_row_rules(among, rules)).select(*CURATED_FLIGHT_COLUMNS, *carry)
+
+
+def with_congestion(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add the congestion measures to ``rows``, counted among ``counted``; both need the three key columns."""
     profile = congestion_profile(counted.select(*CONGESTION_KEYS)).select(
         *CONGESTION_KEYS,
         F.col("airport_polls").alias("no_flights_in_airport"),
@@ -68,8 +72,6 @@ def curate_flights(enriched: DataFrame, rules: FeedRules = DEFAULT_RULES, carry:
         "congestion_index",
     )
     # Stored first, so that Spark knows the small table's size when it plans the join.
-    stored = run_location(base.sparkSession, "congestion-profile")
+    stored = run_location(rows.sparkSession, "congestion-profile")
     profile.write.parquet(stored)
-    profile = base.sparkSession.read.parquet(stored)
-    joined = left_join_unique(base, profile, CONGESTION_KEYS, null_safe=True)
-    return joined.select(*CURATED_FLIGHT_COLUMNS, *carry)
+    return left_join_unique(rows, rows.sparkSession.read.parquet(stored), CONGESTION_KEYS, null_safe=True)

@@ -4,6 +4,8 @@ import json
 import os
 import shutil
 
+import pytest
+
 from runway.plans import modelling, reports
 from runway.plans.history import refresh_dimension_history
 from runway.plans.reports import fresh_lake
@@ -47,6 +49,14 @@ def test_alerts_read_a_table_of_many_files(spark, scratch_dir):
     assert found.columns == ["id", "late_since", "delay_minutes"] and found.count() == 0
 
 
+@pytest.mark.parametrize("report", ["predict_new_flights"])
+def test_flight_history_is_cleaned_once(spark, data_dir, monkeypatch, report):
+    clean, calls = reports.enriched_flights, []
+    monkeypatch.setattr(reports, "enriched_flights", lambda *a, **k: calls.append(1) or clean(*a, **k))
+    getattr(reports, report)(spark, f"{data_dir}/sf0.001")
+    assert len(calls) == 1
+
+
 def test_saved_model_scores_new_records(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     found = reports.predict_new_flights(spark, folder)
