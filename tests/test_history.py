@@ -49,7 +49,7 @@ def test_alerts_read_a_table_of_many_files(spark, scratch_dir):
     assert found.columns == ["id", "late_since", "delay_minutes"] and found.count() == 0
 
 
-@pytest.mark.parametrize("report", ["predict_new_flights"])
+@pytest.mark.parametrize("report", ["score_all", "predict_new_flights"])
 def test_flight_history_is_cleaned_once(spark, data_dir, monkeypatch, report):
     clean, calls = reports.enriched_flights, []
     monkeypatch.setattr(reports, "enriched_flights", lambda *a, **k: calls.append(1) or clean(*a, **k))
