@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from runway.functions import text
 from runway.operators.curate import curate_flights
 from runway.operators.enrich import enrich_destinations, enrich_flights
 from runway.schemas import DESTINATIONS_SCHEMA, FLIGHTS_SCHEMA
@@ -205,3 +206,12 @@ def test_results_do_not_depend_on_broadcasting(spark, data_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_plain_texts_read_as_the_json_reader_reads_them(spark):
+    lists = ['["A"]', '["A","B-1", "C.2"]', '[""]', '["",""]', "[]", '["A",]', '["A"]\n', '["A"] x', '["A" ,"B"]', "['A']", '["a b","c,d"]', '["é"]', '["\\u0041"]', None]
+    objects = ['{"x":"1","y":"B"}', '{"x": "1", "y": ""}', '{"y":"1","x":"2"}', "{'x': '1', 'y': None}", '{"x":"1"}', '{"x":"a b","y":"c"}', '{"x":"1","y":"2"}}', "None", None]
+    df = spark.createDataFrame([(x,) for x in lists + objects], "t string")
+    quick = df.select(text.list_text(F.col("t")), text.object_text(F.col("t"), ("x", "y"))).collect()
+    assert list(map(tuple, quick)) == list(map(tuple, df.select(text._any_list(F.col("t")), text._any_object(F.col("t"), ("x", "y"))).collect()))
+    assert quick[1][0] == ["A", "B-1", "C.2"] and tuple(quick[len(lists)][1]) == ("1", "B")
