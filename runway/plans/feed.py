@@ -14,7 +14,7 @@ from runway.plans.refine import enriched_to_curated, promote_dimensions, raw_to_
 from runway.plans.reports import feed_pages, fresh_lake
 from runway.session import pin_zone
 from runway.sources.feed_api import RecordedTransport, Transport, fetch_pages
-from runway.sources.pages import ingest_endpoint
+from runway.sources.pages import ingest_endpoint, spread_pages
 from runway.sources.tables import Lakehouse, append_evolve, table_exists
 
 LANDED = "landed_pages"
@@ -63,7 +63,7 @@ def run_feed_cycle(spark: SparkSession, lake: Lakehouse, requests: DataFrame, tr
     """
     land_pages(spark, lake, requests, transport)
     landings = _unfinished(spark, lake)
-    pages = spark.table(lake.table("raw", LANDED)).where(F.col("landing").isin(landings)).select(*LANDED_COLUMNS)
+    pages = spread_pages(spark.table(lake.table("raw", LANDED)).where(F.col("landing").isin(landings)).select(*LANDED_COLUMNS))
     raw_ingestion(spark, pages, lake)
     flights = ingest_endpoint(pages, "flights")
     incremental_refresh(spark, lake, flights, rules)

@@ -14,6 +14,7 @@ from runway.plans import feed, refine
 from runway.plans.ingestion import backfill_raw_tables
 from runway.session import read_table
 from runway.sources import feed_api
+from runway.sources.pages import spread_pages
 from runway.sources.tables import Lakehouse
 
 
@@ -71,6 +72,14 @@ def test_requests_cover_every_endpoint_once(spark):
     assert planned.count() == 12 == planned.select("page_uid").distinct().count() == planned.select("endpoint", "page").distinct().count()
 
 
+def test_pages_of_one_file_are_read_by_many_tasks(spark):
+    # Pages made up for the test.
+    pages = spark.range(200).select(F.col("id").alias("page_uid"), F.lit("flights").alias("endpoint"), F.lit(200).alias("http_status"),
+                                    F.lit('{"flights": [{"id": "1"}]}').alias("body")).coalesce(1)
+    tasks = spread_pages(pages).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 200
+
+
 def test_broken_cycle_is_completed_by_the_next(spark, data_dir, scratch_dir, monkeypatch):
     lake = lake_of(spark, scratch_dir, "cycle")
     backfill_raw_tables(spark, f"{data_dir}/sf0.001", lake)
