@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the component size.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    state, links = None, links.where("a <> b").select("a", "b").distinct()
+    state, links = None, links.where("a <> b").select("a", "b").distinct().checkpoint()
     while True:
         links = _small_star(_large_star(links)).where("a <> b").distinct().checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -33,14 +33,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from runway.llm.aside import bring_back, set_aside
 from runway.llm.components import connected_components
 from runway.llm.words import find_words, mix, slices
-from runway.session import ensure_checkpoint_dir
+from runway.session import ensure_checkpoint_dir, run_location
 
 #: Shingles and sets that a group holds at most (on average, as hashing splits it), unless one text alone has more.
 GROUP_SHINGLES, GROUP_SETS = 1 << 15, 128
@@ -89,6 +89,15 @@ def _set_keys(row: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first, np.stack(sums, axis=1), mix(least[0] ^ mix(least[1] ^ mix(least[2])))
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts of one row of buckets in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) * COUNT_ROWS // COUNT_BUCKETS}").astype(np.int64)
+
+
 def shingle_ranks(texts: DataFrame, n: int) -> np.ndarray:
     """How common each bucket of shingles is over all texts, as a small rank (logarithm of the count).
 
@@ -106,17 +115,17 @@ def shingle_ranks(texts: DataFrame, n: int) -> np.ndarray:
             salt = int(total.sum()) % 64
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(COUNT_ROWS), pa.int32()), pa.array([salt] * COUNT_ROWS, pa.int32()),
-                 pa.array([x.tobytes() for x in np.split(total, COUNT_ROWS)], pa.binary())], ["part", "salt", "counts"])
+                 pa.array([_pack(x) for x in np.split(total, COUNT_ROWS)], pa.binary())], ["part", "salt", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
-        return pa.table({"part": table["part"][:1], "salt": table["salt"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        total = sum(_unpack(x.as_py()) for x in table["counts"])
+        return pa.table({"part": table["part"][:1], "salt": table["salt"][:1], "counts": pa.array([_pack(total)], pa.binary())})
 
     kind = "part int, salt int, counts binary"
     counted = texts.toDF("text").mapInArrow(count, kind).groupBy("part", "salt").applyInArrow(add, kind)
     total = np.zeros((COUNT_ROWS, COUNT_BUCKETS // COUNT_ROWS), np.int64)
     for r in counted.groupBy("part").applyInArrow(add, kind).collect():
-        total[r.part] = np.frombuffer(r.counts, np.int64)
+        total[r.part] = _unpack(r.counts)
     return np.minimum(255, 4 * np.log2(total.ravel() + 1)).astype(np.uint8)
 
 
@@ -160,24 +169,35 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(build, f"doc_id {id_type}, n_shingles long, set_key binary, family long, sketch binary, rare array<long>")
 
 
-def _asked_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose ids ``wanted`` may hold, judged by a bitmap of fixed size; a few others pass too."""
-    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every key of the one-column table ``keys`` has its bit set."""
     # Spark numbers bitmap buckets and their bits from 1 on.
-    numbered = wanted.where("doc_id IS NOT NULL").select((place("doc_id") + 1).alias("bit"))
+    numbered = keys.toDF("key").where("key IS NOT NULL").select((_place("key") + 1).alias("bit"))
     bits = numbered.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     held = np.zeros((FILTER_BITS // (8 * 4096), 4096), np.uint8)
     for r in bits.collect():
         held[r.part - 1] = np.frombuffer(r.bits, np.uint8)
-    flags = held.ravel()
+    return held.ravel()
+
+
+def _filtered(rows: DataFrame, column: str, flags: np.ndarray, held: bool) -> DataFrame:
+    """The rows whose key in ``column`` the filter may hold, or else those whose key it surely does not.
+
+    A few keys pass as held that are not. Null keys always count as held.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            asked = (flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool) | batch.column(0).is_null().to_numpy(zero_copy_only=False)
-            yield batch.select([0, 1]).filter(pa.array(asked))
+            bit = batch.column(batch.num_columns - 1).to_numpy()
+            found = (bit < 0) | (flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found == held))
 
-    return texts.withColumn("bit", place("text_id")).mapInArrow(keep, texts.schema)
+    bit = F.when(F.col(column).isNull(), F.lit(-1)).otherwise(_place(column))
+    return rows.withColumn("_bit", bit.cast("long")).mapInArrow(keep, rows.schema)
 
 
 def _members(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -195,7 +215,7 @@ def _members(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                     [part.column(0).take(pa.array(keep, pa.int64())), pa.array([asked[i] for i in keep], pa.binary()),
                      pa.array([held[i][1] for i in keep], pa.binary())], ["grp", "set_key", "shingles"])
 
-    texts = _asked_texts(docs.select(F.col("doc_id").alias("text_id"), "text"), wanted)
+    texts = _filtered(docs.select(F.col("doc_id").alias("text_id"), "text"), "text_id", _key_filter(wanted.select("doc_id")), True)
     found = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("grp", "set_key", "text")
     sets = found.mapInArrow(build, "grp long, set_key binary, shingles binary")
     return sets.groupBy("grp").agg(F.collect_list(F.struct("set_key", "shingles")).alias("sets"))
@@ -263,15 +283,33 @@ def _within_bound(meet: DataFrame, groups: DataFrame, percent: int) -> DataFrame
         "one", "two", "one_sketches", "two_sketches").mapInArrow(keep, "one long, two long")
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between set keys that connect exactly the similar sets."""
-    classes = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(
+def _classes(sets: DataFrame) -> DataFrame:
+    """One row per distinct non-empty set. Only sets that may occur more than once are shuffled."""
+    held = sets.where("set_key IS NOT NULL")
+    copied = _key_filter(held.groupBy("set_key").agg(F.count("*").alias("n")).where("n > 1").select("set_key"))
+    folded = _filtered(held, "set_key", copied, True).groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "family", "sketch", "rare")])
-    weight = classes.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
+    return _filtered(held, "set_key", copied, False).unionByName(folded)
+
+
+def _large_families(sets: DataFrame) -> DataFrame:
+    """``family`` and ``parts`` of the families that have to be split into several groups.
+
+    They are few, and stored so that Spark knows their size: the sets need no shuffle to meet them.
+    """
+    distinct = sets.where("set_key IS NOT NULL").groupBy("set_key", "family").agg(F.first("n_shingles").alias("n_shingles"))
+    weight = distinct.groupBy("family").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
     parts = F.ceil(F.greatest(F.col("weight") / GROUP_SHINGLES, F.col("members") / GROUP_SETS))
-    grouped = classes.join(weight, "family").select(
+    stored = run_location(sets.sparkSession, "large-families")
+    weight.select("family", parts.alias("parts")).where("parts > 1").write.parquet(stored)
+    return sets.sparkSession.read.schema("family long, parts long").parquet(stored)
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between set keys that connect exactly the similar sets."""
+    grouped = _classes(sets).join(_large_families(sets), "family", "left").select(
         "doc_id", "set_key", "n_shingles", "sketch", "rare",
-        F.xxhash64("family", F.pmod(F.xxhash64("set_key"), parts)).alias("grp")).checkpoint()
+        F.xxhash64("family", F.pmod(F.xxhash64("set_key"), F.coalesce("parts", F.lit(1)))).alias("grp")).checkpoint()
     # The rarest shingle that two similar sets share is among the first `early` of the smaller set.
     n_early = F.col("n_shingles") - F.ceil(2 * percent * F.col("n_shingles") / (100 + percent) - 1e-9) + 1
     entries = grouped.select("grp", F.col("n_shingles").cast("int").alias("size"), n_early.alias("n_early"), F.posexplode("rare").alias(
@@ -333,14 +371,19 @@ def keep_one_per_component(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
 
 
 def _keep_least(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    found = near_duplicate_components(docs, n, percent)
+    found = near_duplicate_components(docs, n, percent).select("doc_id", "set_key", "component_id").checkpoint()
+    # Rows with an id of their own that is their component's least stay as they are. Only the others are looked up.
+    further = found.where("set_key IS NOT NULL AND NOT doc_id <=> component_id").select("doc_id")
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    doubtful = _key_filter(further.unionByName(repeated))
     kept = found.where("set_key IS NOT NULL AND doc_id <=> component_id").select("doc_id", "set_key").distinct()
     wordless = found.where("set_key IS NULL").select("doc_id", "set_key").distinct()
     kept = kept.unionByName(wordless).select(F.col("doc_id").alias("_kept_id"), F.col("set_key").alias("_kept_key"))
-    keyed = with_set_key(docs, n)
+    keyed = with_set_key(_filtered(docs, "doc_id", doubtful, True), n)
     joined = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & F.col("_set_key").eqNullSafe(F.col("_kept_key")))
     order = Window.partitionBy("_kept_id", "_kept_key").orderBy(F.xxhash64("text"))
-    return joined.withColumn("_nth", F.row_number().over(order)).where("_nth = 1 OR _kept_key IS NULL").select(*docs.columns)
+    chosen = joined.withColumn("_nth", F.row_number().over(order)).where("_nth = 1 OR _kept_key IS NULL").select(*docs.columns)
+    return _filtered(docs, "doc_id", doubtful, False).unionByName(chosen)
 
 
 def with_set_key(docs: DataFrame, n: int) -> DataFrame:
