@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at a time; work arrays take about forty times that.
-SLICE_BYTES = 1 << 21
+#: Bytes of text handled at a time. Work arrays take about forty times that in every Python worker, which keeps the memory.
+SLICE_BYTES = 1 << 18
 
 #: Separators of words that white space divides: tab to carriage return, and space.
 WHITE_SPACE = np.zeros(256, bool)
