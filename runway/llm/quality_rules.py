@@ -46,10 +46,15 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " "), " "), "")
 
 
-def _grams(words: Column) -> Column:
-    """Hashes of all words and of all pairs of neighbours."""
-    pairs = lambda s, n: F.zip_with(F.slice(s, 1, n), F.slice(s, 2, n), lambda a, b: F.xxhash64(a, b))
-    return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda s: F.concat(s, pairs(s, F.greatest(F.size(s) - 1, F.lit(0)))))
+def gram_rows(texts: DataFrame, *keep: str) -> DataFrame:
+    """Hashes of all words and of all pairs of neighbours in ``words``, one in each row as ``gram``, with the columns ``keep``.
+
+    Words become rows before they are hashed: Spark compiles that, but not functions over the elements of an array.
+    """
+    pairs = texts.select(*keep, F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("word", "after"))
+    hashed = pairs.select(*keep, "after", F.xxhash64("word").alias("one"), F.xxhash64("after").alias("two"))
+    both = F.array("one", F.when(F.col("after").isNotNull(), F.xxhash64("one", "two")))
+    return hashed.select(*keep, F.explode(both).alias("gram")).where("gram IS NOT NULL")
 
 
 def _repeated(words: Column) -> Column:
@@ -104,9 +109,9 @@ def slot_count(characters: int) -> int:
 
 def slot_ratios(docs: DataFrame, slots: int) -> DataFrame:
     """Log-likelihood ratio, trusted texts to all texts, of the n-grams of every slot, packed by ``run`` of slots."""
-    parts = bound(text_words(F.col("text")), lambda w: F.struct(
-        F.coalesce(looks_trusted(F.col("text"), w), F.lit(False)).cast("int").alias("trusted"), _grams(w).alias("grams")))
-    grams = docs.select(parts.alias("p")).select("p.trusted", F.explode("p.grams").alias("gram"))
+    texts = docs.select("text", text_words(F.col("text")).alias("words"))
+    trusted = F.coalesce(looks_trusted(F.col("text"), F.col("words")), F.lit(False)).cast("int")
+    grams = gram_rows(texts.select("words", trusted.alias("trusted")), "trusted")
     counts = grams.groupBy(_slot(slots).alias("slot")).agg(F.count("*").alias("n"), F.sum("trusted").alias("t")).checkpoint()
     n, t = (x or 0 for x in counts.agg(F.sum("n"), F.sum("t")).first())
     # Both multinomials count every slot once more than it occurs.
@@ -125,9 +130,9 @@ def mean_ratios(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     slots = slot_count(docs.agg(F.sum(F.length("text"))).first()[0] or 0)
     runs = F.broadcast(slot_ratios(docs, slots).checkpoint())
-    # The key is made before the n-grams are exploded, once per text.
-    keyed = docs.select(text_key(), _grams(text_words(F.col("text"))).alias("grams"))
-    grams = keyed.select("text_key", F.explode("grams").alias("gram")).withColumn("slot", _slot(slots))
+    # The key is made before the words become rows, once per text.
+    keyed = docs.select(text_key(), text_words(F.col("text")).alias("words"))
+    grams = gram_rows(keyed, "text_key").withColumn("slot", _slot(slots))
     found = grams.join(runs, F.shiftright("slot", RUN.bit_length() - 1) == F.col("run"))
     return found.groupBy("text_key").agg(F.avg(F.get("ratios", F.col("slot").bitwiseAND(RUN - 1))).alias("text_ratio"))
 
