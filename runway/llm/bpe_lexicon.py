@@ -17,7 +17,7 @@ from __future__ import annotations
 import tempfile
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -207,8 +207,9 @@ class Encoder:
         return ids, np.bincount(rows[row], weights=sizes, minlength=len(texts)).astype(np.int64)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: str, packed: bytes) -> Encoder:
+    """The encoder in use. Python workers outlive a job and every corpus has a lexicon of its own, so earlier ones are let go."""
     return Encoder(vocabulary, packed)
 
 

@@ -1,7 +1,9 @@
 """Token encoding, packed token files and the piece cutter against the tokenizers library."""
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -49,6 +51,15 @@ def test_lexicon_encoding_equals_the_library(spark):
     assert bpe_lexicon.encode_documents(docs.limit(0), words, bpe_lexicon.build_lexicon(docs.limit(0), words)).count() == 0
 
 
+def test_a_worker_keeps_one_encoder():
+    words = vocabulary("word_bpe_49k.json")
+    earlier = weakref.ref(bpe_lexicon._encoder(words, bpe_lexicon.compile_lexicon(["cat"], [[1]])))
+    later = bpe_lexicon._encoder(words, bpe_lexicon.compile_lexicon(["hat"], [[2]]))
+    gc.collect()
+    assert earlier() is None
+    assert bpe_lexicon._encoder(words, bpe_lexicon.compile_lexicon(["hat"], [[2]])) is later
+
+
 def test_blocks_round_trip():
     made = np.random.default_rng(1)
     for n in (1, 255, 256, 257, 5000):
